@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, cleaning, export, summaries
+from tillwise.operators import baskets, cleaning, export, quality, summaries
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -159,3 +159,14 @@ def delimited_lines(spark, data_dir):
 def table_counts(spark, data_dir):
     names = ["invoice_lines", "invoice_files", "stored_lines"]
     return summaries.table_counts({n: read_table(spark, data_dir, n) for n in names})
+
+
+# Load validation.
+
+
+def data_quality_report(spark, data_dir):
+    return quality.data_quality_report(raw_lines(spark, data_dir))
+
+
+def duplicate_lines_report(spark, data_dir):
+    return quality.duplicate_lines_report(raw_lines(spark, data_dir))
