@@ -141,8 +141,9 @@ def test_month_partitions_prune(spark, scratch_dir):
     assert counts == {(2010, 1): 7, (None, None): 2, (2010, 2): 1}
     one = jobs.read_month(spark, path, 2010, 2)
     assert one.count() == 1
-    files = one.inputFiles()
-    assert files and all("Year=2010/Month=2/" in f for f in files)
+    one.createOrReplaceTempView("one_month")
+    plan = spark.sql("EXPLAIN SELECT * FROM one_month").first()[0]
+    assert "PartitionFilters: [isnotnull(Year" in plan and "(Month#" in plan
 
 
 def test_missing_tokens_listed_once():
