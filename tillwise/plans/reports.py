@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, cleaning, export, quality, summaries
+from tillwise.operators import baskets, cleaning, customers, export, files, graph, itemsets, quality, sketches, summaries
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -170,3 +170,54 @@ def data_quality_report(spark, data_dir):
 
 def duplicate_lines_report(spark, data_dir):
     return quality.duplicate_lines_report(raw_lines(spark, data_dir))
+
+
+# Customers, sketches, basket mining and graphs.
+
+
+def customer_summary(spark, data_dir):
+    return customers.customer_summary(clean(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return customers.cohort_retention(clean(spark, data_dir))
+
+
+def customer_rfm_scores(spark, data_dir):
+    return customers.customer_rfm_scores(clean(spark, data_dir))
+
+
+def approx_daily_customers(spark, data_dir):
+    return sketches.approx_daily_customers(clean(spark, data_dir))
+
+
+def approx_monthly_products(spark, data_dir):
+    return sketches.approx_monthly_products(clean(spark, data_dir))
+
+
+def approx_invoice_value_quantiles(spark, data_dir):
+    return sketches.approx_invoice_value_quantiles(clean(spark, data_dir))
+
+
+def approx_top_pairs(spark, data_dir):
+    return sketches.approx_top_pairs(clean(spark, data_dir))
+
+
+def association_rules(spark, data_dir):
+    return itemsets.association_rules(clean(spark, data_dir))
+
+
+def frequent_itemsets(spark, data_dir):
+    return itemsets.frequent_itemsets(clean(spark, data_dir))
+
+
+def product_graph_components(spark, data_dir):
+    return graph.product_graph_components(baskets.pair_frequencies(clean(spark, data_dir)))
+
+
+def product_pagerank(spark, data_dir):
+    return graph.product_pagerank(baskets.pair_frequencies(clean(spark, data_dir)))
+
+
+def redelivered_file_dedup(spark, data_dir):
+    return files.redelivered_file_dedup(read_table(spark, data_dir, "invoice_files"))
