@@ -44,7 +44,11 @@ def canonical_pairs(a: Column, b: Column) -> tuple[Column, Column]:
 
 def weighted_pairs(clean: DataFrame) -> DataFrame:
     """Per invoice and code pair Product1 <= Product2, the number of line pairs it holds (``w``)."""
-    counts = line_counts(clean)
+    return weighted_pairs_from_counts(line_counts(clean))
+
+
+def weighted_pairs_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`weighted_pairs` from precomputed lines per (invoice, stock_code) in column ``n``."""
     left = counts.select(F.col(S.INVOICE), F.col(S.STOCK_CODE).alias("Product1"), F.col("n").alias("n1"))
     right = counts.select(F.col(S.INVOICE).alias("_inv"), F.col(S.STOCK_CODE).alias("Product2"), F.col("n").alias("n2"))
     joined = left.join(right, (F.col(S.INVOICE) == F.col("_inv")) & (F.col("Product1") <= F.col("Product2")), "inner")
@@ -81,7 +85,12 @@ def basket_pairs(clean: DataFrame, chunk: int = 1024) -> DataFrame:
 
 def pair_frequencies(clean: DataFrame) -> DataFrame:
     """How often each code pair (Product1 <= Product2) is bought together, counting pairs of lines."""
-    return weighted_pairs(clean).groupBy("Product1", "Product2").agg(F.sum("w").alias("Frequency"))
+    return pair_frequencies_from_counts(line_counts(clean))
+
+
+def pair_frequencies_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`pair_frequencies` from precomputed lines per (invoice, stock_code)."""
+    return weighted_pairs_from_counts(counts).groupBy("Product1", "Product2").agg(F.sum("w").alias("Frequency"))
 
 
 def product_lookup(clean: DataFrame) -> DataFrame:
