@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, cleaning, customers, export, files, graph, itemsets, quality, sketches, summaries
+from tillwise.operators import baskets, cleaning, customers, export, files, graph, itemsets, models, quality, sketches, summaries
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -221,3 +221,19 @@ def product_pagerank(spark, data_dir):
 
 def redelivered_file_dedup(spark, data_dir):
     return files.redelivered_file_dedup(read_table(spark, data_dir, "invoice_files"))
+
+
+def customer_segments(spark, data_dir):
+    return models.customer_segments(clean(spark, data_dir))
+
+
+def product_recommendations(spark, data_dir):
+    return models.product_recommendations(clean(spark, data_dir))
+
+
+def daily_sales_forecast(spark, data_dir):
+    return models.daily_sales_forecast(clean(spark, data_dir))
+
+
+def basket_completion(spark, data_dir):
+    return models.basket_completion(clean(spark, data_dir))
