@@ -137,8 +137,13 @@ def top_described_pairs(pairs: DataFrame, lookup: DataFrame, k: int = 1000) -> D
     (Frequency, Product1, Product2) first, so the first ``k`` rows come from the
     first ``k`` pairs.  Only those pairs (a bounded set) are described: the lookup is
     first semi-joined with their codes (at most ``2k``, a proven broadcast size).
+    The ``k`` head pairs are checkpointed once, so the pair count is not recomputed
+    for each of their uses.
     """
-    head = pairs.orderBy(F.col("Frequency").desc(), F.col("Product1"), F.col("Product2")).limit(k)
+    from tillwise.session import checkpoint_root
+
+    checkpoint_root(pairs.sparkSession)
+    head = pairs.orderBy(F.col("Frequency").desc(), F.col("Product1"), F.col("Product2")).limit(k).checkpoint(eager=True)
     codes = head.select(F.col("Product1").alias(S.STOCK_CODE)).union(head.select(F.col("Product2").alias(S.STOCK_CODE)))
     needed = lookup.join(F.broadcast(codes.distinct()), S.STOCK_CODE, "left_semi")
     return top_pairs(describe_pairs(head, needed), k)
