@@ -39,6 +39,12 @@ CASES = {
     "export_format": Q.EXPORT_FORMAT_SQL,
     "preview_rows": Q.PREVIEW_ROWS_SQL,
     "delimited_lines": Q.DELIMITED_LINES_SQL,
+    "duplicate_lines_report": Q.DUPLICATE_LINES_REPORT_SQL,
+    "customer_summary": Q.CUSTOMER_SUMMARY_SQL,
+    "cohort_retention": Q.COHORT_RETENTION_SQL,
+    "customer_rfm_scores": Q.CUSTOMER_RFM_SCORES_SQL,
+    "association_rules": Q.ASSOCIATION_RULES_SQL,
+    "redelivered_file_dedup": Q.REDELIVERED_FILE_DEDUP_SQL,
 }
 
 

@@ -259,3 +259,64 @@ DELIMITED_LINES_SQL = (
 DUPLICATE_LINES_REPORT_SQL = (
     "SELECT " + ", ".join(_RAW) + ", count(*) AS copies FROM invoice_lines GROUP BY ALL HAVING count(*) > 1"
 )
+
+_SUMMARY = f"""
+summary AS (
+  SELECT customer_id, count(DISTINCT invoice) AS invoices, count(*) AS lines, {_MONEY} AS net_sales,
+         count(DISTINCT invoice) FILTER (WHERE Refund) AS refund_invoices,
+         min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase
+  FROM clean WHERE customer_id IS NOT NULL GROUP BY 1
+)"""
+
+CUSTOMER_SUMMARY_SQL = f"WITH {_CLEAN}, {_SUMMARY} SELECT * FROM summary"
+
+COHORT_RETENTION_SQL = f"""
+WITH {_CLEAN},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM clean WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       count(*) AS customers, s.cohort_customers
+FROM active a JOIN cohorts c USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2, 4
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH {_CLEAN}, {_SUMMARY},
+latest AS (SELECT CAST(max(invoice_date) AS DATE) AS d FROM clean),
+base AS (
+  SELECT customer_id, CAST(date_diff('day', CAST(last_purchase AS DATE), (SELECT d FROM latest)) AS INTEGER) AS recency_days,
+         invoices AS frequency, net_sales AS monetary
+  FROM summary WHERE last_purchase IS NOT NULL
+)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency ASC) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+FROM base
+"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH {_CLEAN},
+items AS (SELECT DISTINCT invoice, stock_code FROM clean),
+total AS (SELECT count(DISTINCT invoice) AS n FROM clean),
+support AS (SELECT stock_code, count(*) AS b FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.stock_code AS x, c.stock_code AS y, count(*) AS baskets
+  FROM items a JOIN items c ON a.invoice = c.invoice AND a.stock_code <> c.stock_code GROUP BY 1, 2
+)
+SELECT x AS antecedent, y AS consequent, baskets, baskets / n AS support, baskets / sa.b AS confidence,
+       baskets / sa.b / (sc.b / n) AS lift
+FROM pairs, total, support sa, support sc
+WHERE sa.stock_code = x AND sc.stock_code = y AND baskets >= 0.001 * n
+"""
+
+REDELIVERED_FILE_DEDUP_SQL = """
+SELECT file_name, landed_at, first_value(file_name) OVER w = file_name AS accepted,
+       CASE WHEN first_value(file_name) OVER w = file_name THEN NULL ELSE first_value(file_name) OVER w END AS duplicate_of
+FROM invoice_files
+WINDOW w AS (PARTITION BY body ORDER BY landed_at, file_name)
+"""
