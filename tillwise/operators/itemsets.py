@@ -86,10 +86,11 @@ def frequent_itemsets(clean: DataFrame, min_support: float = 0.01, max_size: int
             occurrences.join(kept, S.INVOICE)
             .filter(F.col("item") > F.element_at("items", -1))
             .select(S.INVOICE, F.concat("items", F.array("item")).alias("items"))
+            .checkpoint(eager=True)
         )
         level = grown.groupBy("items").agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_count)
         level = level.checkpoint(eager=True)
-        occurrences = grown.join(level.select("items"), "items", "left_semi").checkpoint(eager=True)
+        occurrences = grown.join(level.select("items"), "items", "left_semi")
         found.append(level)
         size += 1
     out = found[0]
