@@ -1,7 +1,9 @@
-"""Every report with reference SQL equals that SQL's result on the sf0.01 tables."""
+"""Every report with an SQL statement of its result equals that SQL's result on the sf0.01 tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame
@@ -48,8 +50,12 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+def test_report_matches_sql(spark, data_root, name, dataset):
+    """``odd`` is the small copy of the tables with extra nulls, repeated rows and repeated keys."""
+    data_dir = f"{data_root}/{dataset}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{dataset} tables not present")
     expected = duckdb_frame(data_dir, CASES[name])
     assert_same_rows(getattr(reports, name)(spark, data_dir), expected)

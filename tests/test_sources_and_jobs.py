@@ -20,7 +20,7 @@ from tillwise.sources import extracts, jdbc, landed, tables
 
 
 def _python_parse(body: str) -> list[tuple]:
-    """Brute-force reference: Python's csv module on one landed document."""
+    """Brute-force check: Python's csv module on one landed document."""
     text = body[1:] if body.startswith("﻿") else body
     rows = list(csv.reader(io.StringIO(text, newline="")))
     if not rows:

@@ -35,14 +35,14 @@ def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         (F.signum("monetary") * F.log1p(F.abs("monetary"))).alias("_mv"),
     )
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_mv"], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
             KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(features)
+    model = estimator.fit(features)
     return model.transform(features).select(S.CUSTOMER_ID, F.col("segment").cast("int"), "recency_days", "frequency", "monetary")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, in DuckDB's dialect.
+"""Expected results of the reports, stated as SQL in DuckDB's dialect.
 
 Each constant states, independently of the DataFrame code, what one report
 returns over the input tables registered as views under their own names
