@@ -60,7 +60,8 @@ def product_pagerank(
 ) -> DataFrame:
     """PageRank of the weighted, undirected co-purchase graph (non-self pairs, weight = frequency).
 
-    Power iteration until the L1 change of the rank vector falls below ``tolerance``.
+    Power iteration until the L1 change of the rank vector over ``CHECKPOINT_EVERY``
+    steps falls below ``tolerance``.
     """
     edges = _undirected(pairs, 1)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_wsum"))
@@ -72,18 +73,22 @@ def product_pagerank(
     if n == 0:
         return nodes.select(F.col("node").alias("stock_code"), F.lit(0.0).alias("pagerank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    previous = ranks
     for step in range(1, max_iterations + 1):
         contrib = (
             transitions.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
         )
-        updated = nodes.join(contrib, "node", "left").select(
+        ranks = nodes.join(contrib, "node", "left").select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
-        updated = _cut(updated, step)
-        delta = updated.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = updated
+        if step % CHECKPOINT_EVERY:
+            continue
+        # Checkpoint, then compare with the previous checkpoint (CHECKPOINT_EVERY steps back).
+        ranks = _cut(ranks, step)
+        delta = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        previous = ranks
         if delta is not None and delta < tolerance:
             break
     transitions.unpersist()
