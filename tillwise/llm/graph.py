@@ -1,0 +1,42 @@
+"""Connected components of a graph whose edges lie in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read from there: later steps don't compute them again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns a, b); component is the smallest node reachable.
+
+    Each round links every node's larger neighbours to its smallest one, then
+    its smaller neighbours to the smallest one; the number of rounds grows with
+    the logarithm of the longest path.  Rows are edges only, so a hub of
+    millions of neighbours is never gathered in one row, and both groupings
+    are combined before the shuffle.  Null nodes and loops are ignored.
+    """
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        edges = stored(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        # Unchanged counts and sums mean that a round changed nothing: labels only ever fall.
+        now = edges.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.sum(F.col("a").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
