@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import contamination, language_id, line_dedup, ngram_join, source_mix
+from tillwise.llm import contamination, language_id, line_dedup, ngram_join, passage_dedup, source_mix, warc
+from tillwise.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds in archives written of all pages."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    page = lambda name: F.regexp_extract(name, "^urn:page:(-?[0-9]+)$", 1).try_cast("bigint")
+    return warc.read_archives(spark, folder, payload=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words that an earlier document has."""
+    kept = passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
