@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import contamination, language_id, line_dedup, ngram_join, passage_dedup, source_mix, warc
+from tillwise.llm import contamination, language_id, line_dedup, ngram_join, passage_dedup, source_mix, vector_dedup, warc
 from tillwise.session import new_work_dir
 
 
@@ -76,3 +76,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier document has."""
     kept = passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label, its group, and whether it is the one to keep."""
+    found = vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

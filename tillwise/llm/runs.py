@@ -1,4 +1,4 @@
-"""Streaming over groups of rows in Arrow batches of a partition sorted by its key."""
+"""Groups of rows in tasks: dealing out large groups in pieces, and streaming over a sorted partition's groups."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -31,3 +33,18 @@ def column(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """A column of numbers as an array."""
     found = table.column(table.schema.get_field_index(name))
     return found.to_numpy() if isinstance(found, pa.ChunkedArray) else found.to_numpy(zero_copy_only=False)
+
+
+def in_pieces(members: DataFrame, group: str, member: str, limit: int) -> DataFrame:
+    """Deal out groups for comparing all their members, at most about ``2 * limit`` of them to a task.
+
+    ``members`` has a row for each membership (both columns integers).  Groups
+    of one are dropped.  A group within ``limit`` is one cell with one piece; a
+    larger one is cut into pieces, and every two pieces (and each by itself)
+    get a cell.  Columns: ``member``, cell, piece, lone (the cell has one piece).
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1").select(group, F.ceil(F.col("_n") / limit).cast("int").alias("_pieces"))
+    cut = members.join(sizes, group).withColumn("piece", F.pmod(F.hash(member), "_pieces"))
+    paired = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    cell = F.when(F.col("_pieces") == 1, F.col(group)).otherwise(F.xxhash64(group, F.least("piece", "_other"), F.greatest("piece", "_other")))
+    return paired.select(member, F.col(group).alias("group_key"), cell.alias("cell"), "piece", (F.col("piece") == F.col("_other")).alias("lone"))
