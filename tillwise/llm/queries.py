@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import contamination, language_id, line_dedup, ngram_join, passage_dedup, source_mix, vector_dedup, warc
+from tillwise.llm import contamination, language_id, language_model, line_dedup, ngram_join, passage_dedup, source_mix, vector_dedup, warc
 from tillwise.session import new_work_dir
 
 
@@ -82,3 +82,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to others of its label, its group, and whether it is the one to keep."""
     found = vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a model of the others; a seventh of the documents is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(_share(7) == 2, F.lit(False))
+    docs = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language_model.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
