@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried, schema
 from tillwise.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 # Words of benchmark items in one automaton: about 100 MB in each worker. Larger benchmarks take several passes.
@@ -208,11 +209,12 @@ def mark_benchmark_text(
     Benchmarks beyond ``block_words`` words take one pass over the texts for
     each such block, so a worker never holds more than one block's automaton.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in _ADDED]
-    marked = docs.select(*dict.fromkeys([*keep, "text"]), F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("hit_items"), F.array().cast("array<int>").alias("hit_spans"))
+    keep = carried(docs, _ADDED, keep)
+    empty = {"n_words": F.lit(0), "n_hit": F.lit(0), "hit_items": F.array(), "hit_spans": F.array()}
+    marked = docs.select(*dict.fromkeys([*keep, "text"]), *(empty[name].cast(kind).alias(name) for name, kind in _ADDED.items()))
     blocks = list(_blocks(items, window, block_words))
     for left, block in zip(range(len(blocks) - 1, -1, -1), blocks):
         names = [c for c in marked.columns if left or c in keep or c in _ADDED]
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in marked.schema if f.name in names)
-        marked = marked.mapInArrow(partial(_scan, docs.sparkSession.sparkContext.broadcast(block), remove and not left, names), schema)
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        marked = marked.mapInArrow(partial(_scan, shared, remove and not left, names), schema(marked, names))
     return marked

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried, schema
 from tillwise.llm.words import slices, utf8
 
 BUCKETS = 1 << 14
@@ -155,7 +156,7 @@ def identify(docs: DataFrame, model: Model, keep: list[str] | None = None) -> Da
     probability as score, and are rejected when that is below the model's limit.
     Columns with the names of the added ones are replaced.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score", "rejected")]
+    added = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
+    keep = carried(docs, added, keep)
     read = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema if f.name in keep), "lang_pred string, score double, rejected boolean"])
-    return read.mapInArrow(partial(_predict, model), schema)
+    return read.mapInArrow(partial(_predict, model), schema(read, keep, added))

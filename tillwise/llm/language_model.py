@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried, schema
 from tillwise.llm.graph import stored
 from tillwise.llm.runs import column
 from tillwise.llm.words import Words, slices, split_words
@@ -178,7 +179,7 @@ def score_texts(docs: DataFrame, teaches: Column, keep: list[str] | None = None)
     text, every token is unknown.
     """
     spark = docs.sparkSession
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in (*_ADDED, "train_tokens")]
+    keep = carried(docs, [*_ADDED, "train_tokens"], keep)
     taught = docs.where(teaches).select("text")
     counts = stored(word_counts(taught))
     known = frequencies(counts)
@@ -188,8 +189,8 @@ def score_texts(docs: DataFrame, teaches: Column, keep: list[str] | None = None)
     model = spark.sparkContext.broadcast((known, train(pairs.reshape(CLASSES, CLASSES))))
 
     texts = docs.select(*keep, F.col("text").alias("_text"))
-    types = {f.name: f.dataType.simpleString() for f in texts.schema if f.name in keep} | _ADDED | {"_rare": "array<bigint>", "_times": "array<int>"}
-    scored = texts.mapInArrow(partial(_score, model, list(types)), ", ".join(f"`{k}` {v}" for k, v in types.items()))
+    added = _ADDED | {"_rare": "array<bigint>", "_times": "array<int>"}
+    scored = texts.mapInArrow(partial(_score, model, [*keep, *added]), schema(texts, keep, added))
     scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()))
     rare = scored.select("_row", F.explode(F.arrays_zip("_rare", "_times")).alias("x")).select("_row", F.col("x._rare").alias("word"), F.col("x._times").alias("times"))
     more = rare.join(counts, "word").groupBy("_row").agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_log"))

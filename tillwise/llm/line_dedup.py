@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried
 from tillwise.llm.graph import stored
 
 BLANKS = " \t\x0b\x0c\r\n"
@@ -79,6 +80,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     bitmaps = keep_bitmaps(docs, min_chars).select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("keep").alias("_keep"), F.col("n_dropped").alias("_dropped")
     )
+    docs = docs.select(*carried(docs, ["n_lines", "n_dropped"]))
     found = docs.join(bitmaps, F.xxhash64(_text(docs)).eqNullSafe(F.col("_hash")) & docs["doc_id"].eqNullSafe(F.col("_doc")), "left")
     kept = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> shiftright(coalesce(_keep[i div 64], -1L), i % 64) & 1L = 1L), '\\n')")
     return (

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried, schema
 from tillwise.llm.graph import stored
 from tillwise.llm.runs import column
 from tillwise.llm.words import Words, shingles, slices, split_words
@@ -187,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     factors = phrases.repartition("cell").sortWithinPartitions("doc_id").mapInArrow(partial(_factors, length), "doc_id bigint, begin int, end int")
     spans = factors.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    keep = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    added = {"n_words": "bigint", "n_removed": "bigint"}
+    keep = carried(docs, added)
     told = docs.select(*keep).join(spans, "doc_id", "left")
-    types = {f.name: f.dataType.simpleString() for f in told.schema if f.name in keep} | {"n_words": "bigint", "n_removed": "bigint"}
-    return told.mapInArrow(partial(_cut, list(types)), ", ".join(f"`{k}` {v}" for k, v in types.items())).select(*keep, "n_words", "n_removed")
+    return told.mapInArrow(partial(_cut, [*keep, *added]), schema(told, keep, added))

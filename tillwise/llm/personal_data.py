@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried, schema
 from tillwise.llm.words import slices, utf8
 
 KINDS = ("email", "ip", "card", "phone")
@@ -231,7 +232,6 @@ def find_personal_data(docs: DataFrame, field: Field, keep: list[str] | None = N
     added, which happens only in documents where the patterns found something.  Null and
     empty texts hold nothing.  Columns with the names of the added ones are replaced.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in _ADDED]
+    keep = carried(docs, _ADDED, keep)
     texts = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
-    types = {f.name: f.dataType.simpleString() for f in texts.schema if f.name in keep} | _ADDED
-    return texts.mapInArrow(partial(_find, field, list(types)), ", ".join(f"`{k}` {v}" for k, v in types.items()))
+    return texts.mapInArrow(partial(_find, field, [*keep, *_ADDED]), schema(texts, keep, _ADDED))

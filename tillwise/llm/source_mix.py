@@ -15,9 +15,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import carried
 from tillwise.llm.graph import stored
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 10_000
 _WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 
 
@@ -66,8 +67,8 @@ def mix_sources(
     return besides (default: all).  The order depends on ``seed`` and on the
     rows alone, so reruns agree.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in _ADDED]
-    sized = docs.withColumn("size", word_count("text")).select(*dict.fromkeys([*keep, "doc_id", "source", "size"]))
+    keep = carried(docs, _ADDED, keep)
+    sized = docs.select(*dict.fromkeys([*keep, "doc_id", "source"]), word_count("text").alias("size"))
     sized = sized.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "size"))
     sized = sized.withColumn("_name", F.coalesce("source", F.lit(""))).withColumn("_unnamed", F.col("source").isNull())
     buckets = max(1, math.ceil(docs.count() / ROWS_PER_BUCKET))
