@@ -13,13 +13,16 @@ MISSING_TIME_TEXT = "NaT"
 
 
 def timestamp_text(col: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` (always with the time part), or ``NaT`` when null."""
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd HH:mm:ss"), F.lit(MISSING_TIME_TEXT))
+    """``YYYY-MM-DD HH:MM:SS`` (always with the time part), or ``NaT`` when null.
+
+    A timestamp without time zone is shown as it is, whatever the session's time zone.
+    """
+    return F.coalesce(F.substring(col.cast("string"), 1, 19), F.lit(MISSING_TIME_TEXT))
 
 
 def date_text(col: Column) -> Column:
     """``YYYY-MM-DD``, or ``NaT`` when null."""
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit(MISSING_TIME_TEXT))
+    return F.coalesce(col.cast("string"), F.lit(MISSING_TIME_TEXT))
 
 
 def blank_zero(col: Column) -> Column:

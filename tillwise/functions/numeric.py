@@ -18,13 +18,31 @@ def parse_number(col: Column) -> Column:
     return F.when(col.rlike(NUMBER_PATTERN), F.trim(col).try_cast("double"))
 
 
-def parse_integer(col: Column) -> Column:
-    """The whole number a decimal text denotes (``1000102.0`` gives 1000102); null otherwise.
+_PLAIN_WHOLE = r"^\d{1,18}(\.0*)?$"
+_NUMBER_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*$"
+
+
+def whole_number_text(col: Column) -> Column:
+    """The digits of the whole number that a decimal text denotes, exactly (``12e1`` gives 120); null otherwise.
 
-    Goes through an exact decimal so that float-looking identifiers are not rounded.
+    Works on the text, so neither a tiny fraction nor a number beyond every integer type is rounded.
+    Numbers of more than 60 digits are cut to that length.
     """
-    exact = F.when(col.rlike(NUMBER_PATTERN), F.trim(col).try_cast("decimal(38,6)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    part = lambda n: F.regexp_extract(col, _NUMBER_PARTS, n)
+    digits, exponent = F.concat(part(2), part(3)), part(4)
+    far = F.when(F.startswith(exponent, F.lit("-")), F.lit(-1_000_000)).otherwise(F.lit(1_000_000))
+    power = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), far))
+    kept = F.rtrim(digits, F.lit("0"))
+    zeros = power - F.length(part(3)) + F.length(digits) - F.length(kept)
+    exact = F.when(F.ltrim(digits, F.lit("0")) == "", F.lit("0")).when(
+        zeros >= 0, F.concat(part(1), kept, F.repeat(F.lit("0"), F.least(zeros, F.lit(60))))
+    )
+    return F.when(col.rlike(_PLAIN_WHOLE), F.substring_index(col, ".", 1)).when(col.rlike(NUMBER_PATTERN), exact)
+
+
+def parse_integer(col: Column) -> Column:
+    """The whole number a decimal text denotes (``1000102.0`` gives 1000102); null for others and beyond 64 bits."""
+    return whole_number_text(col).try_cast("bigint")
 
 
 def whole_number(col: Column) -> Column:

@@ -95,16 +95,17 @@ def calendar_features(df: DataFrame, column: str = S.INVOICE_DATE, with_date: bo
     return out
 
 
-def clean_lines(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+def clean_lines(raw: DataFrame, types: Mapping[str, str] | None = None, tokens: bool = True) -> DataFrame:
     """The clean invoice-line table.
 
     Steps, in the order that fixes the semantics: missing tokens to null,
     drop incomplete lines, strict time parsing, numeric coercion (junk to
     null), identifiers to bigint, refund flag, validity filter, line totals and
     calendar parts.  Refunds and repeated lines stay.  ``types`` casts
-    pass-through columns.  Works on text input and on SQL-typed input alike.
+    pass-through columns.  Without ``tokens``, only null is missing, and text
+    such as ``None`` is a value.
     """
-    df = normalize_missing(raw)
+    df = normalize_missing(raw) if tokens else raw
     df = drop_incomplete(df)
     df = parse_timestamps(df)
     df = coerce_numeric(df)
@@ -118,8 +119,8 @@ def clean_lines(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataF
 
 
 def clean_stored_lines(stored: DataFrame) -> DataFrame:
-    """The clean table from a raw layer whose numbers a SQL store already typed."""
-    return clean_lines(stored)
+    """The clean table from a raw layer that a SQL store typed: missing values are null there, and all text is real."""
+    return clean_lines(stored, tokens=False)
 
 
 def select_renamed(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

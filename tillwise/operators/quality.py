@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise import schema as S
 from tillwise.functions.missing import is_missing
-from tillwise.functions.numeric import NUMBER_PATTERN, parse_integer, parse_number
+from tillwise.functions.numeric import NUMBER_PATTERN, parse_number, whole_number_text
 from tillwise.functions.temporal import is_timestamp_text
 
 # Rejection reasons, in the order they are tested.
@@ -64,7 +64,7 @@ def _malformed(column: str) -> Column | None:
     if column == S.INVOICE_DATE:
         return ~is_timestamp_text(c)
     if column == S.CUSTOMER_ID:
-        return parse_integer(c).isNull()
+        return whole_number_text(c).isNull()
     return None
 
 
