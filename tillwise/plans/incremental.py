@@ -10,19 +10,22 @@ never rewritten, distinct invoices are counted across all sources, and
 replaying a batch under the same source id rewrites the same partitions, so a
 rerun (or a crash and retry anywhere in the merge) changes nothing.
 
-Pair frequencies.  The store keeps lines per (invoice, code) and the pair
-counts.  New lines only add pairs inside the invoices they touch; the change
+Pair frequencies.  The store keeps lines per (invoice, code) and, in buckets, the
+pair counts.  New lines only add pairs inside the invoices they touch; the change
 for those invoices is computed from their old and new line counts, so the
 rest of the data is never recounted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
 from tillwise.operators.baskets import line_counts
+from tillwise.sources.tables import read_if_present
 
 SUMMARY_COLUMNS = [S.DATE, "DailySales", "DailyQuantity", "DailyOrders"]
 
@@ -48,14 +51,6 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def merge_daily(spark: SparkSession, clean: DataFrame, source: str, state_path: str, summary_path: str) -> list:
     """Merge one batch of clean lines, under the id ``source``, into the stored daily summary.
 
@@ -94,38 +89,39 @@ def read_daily_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return spark.read.parquet(summary_path).select(F.col(S.DATE).cast("date").alias(S.DATE), *SUMMARY_COLUMNS[1:])
 
 
-def batch_id_of_files(files: DataFrame) -> str:
-    """A deterministic id of a set of files, independent of order (an exact sum of name hashes)."""
-    total = files.agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")), F.count(F.lit(1))).first()
-    return f"files-{total[1]}-{str(total[0]).replace('-', 'm')}"
-
-
-def new_files(spark: SparkSession, files: DataFrame, log_path: str) -> DataFrame:
-    """Files not merged before, by name, according to the merge log."""
-    if not _exists(spark, log_path):
-        return files
-    return files.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
-
-
-def record_merged(files: DataFrame, source: str, log_path: str) -> None:
-    """Record the merged file names under the merge's id (an idempotent partition overwrite)."""
-    _overwrite_partitions(files.select("file_name").withColumn("source", F.lit(source)), log_path, "source")
+_MERGED_FILES = "file_name string, source string"
+_FINISHED = "source string"
 
 
 def merge_files_into_daily(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
-    """Merge landed files not merged before into the daily summary kept under ``store``."""
+    """Merge landed files not merged before into the daily summary kept under ``store``.
+
+    A batch's file names are recorded under its id before anything is merged, and
+    the id is marked as finished at the end.  A merge that was interrupted in
+    between is first repeated with exactly its own files, which rewrites what it
+    wrote; only then do newer files form a batch.
+    """
     from tillwise.operators.cleaning import clean_lines
     from tillwise.plans.jobs import landed_raw_lines
 
-    from tillwise.session import checkpoint_root
-
-    checkpoint_root(spark)
-    log_path = f"{store}/daily_merged_files"
-    fresh = new_files(spark, files, log_path).checkpoint(eager=True)
-    if fresh.limit(1).count():
-        source = batch_id_of_files(fresh)
-        merge_daily(spark, clean_lines(landed_raw_lines(fresh)), source, f"{store}/daily_partials", f"{store}/daily_summary")
-        record_merged(fresh, source, log_path)
+    batches, finished = f"{store}/daily_merged_files", f"{store}/daily_finished"
+
+    def merge(source: str) -> None:
+        names = read_if_present(spark, batches, _MERGED_FILES).where(F.col("source") == source).select("file_name")
+        own = files.join(names, "file_name", "left_semi")
+        if own.select("file_name").distinct().count() != names.count():
+            raise LookupError(f"files of the interrupted merge {source} are missing")
+        merge_daily(spark, clean_lines(landed_raw_lines(own)), source, f"{store}/daily_partials", f"{store}/daily_summary")
+        spark.createDataFrame([(source,)], _FINISHED).coalesce(1).write.mode("append").parquet(finished)
+
+    recorded = read_if_present(spark, batches, _MERGED_FILES)
+    for row in recorded.select("source").distinct().join(read_if_present(spark, finished, _FINISHED), "source", "left_anti").collect():
+        merge(row.source)
+    fresh = files.select("file_name").distinct().join(recorded.select("file_name"), "file_name", "left_anti")
+    if not fresh.isEmpty():
+        source = f"files-{uuid.uuid4().hex[:12]}"
+        _overwrite_partitions(fresh.withColumn("source", F.lit(source)), batches, "source")
+        merge(source)
     return read_daily_summary(spark, f"{store}/daily_summary")
 
 
@@ -159,62 +155,75 @@ def pair_delta(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     )
 
 
+PAIR_BUCKETS = 64
+_BUCKETED = "Product1 string, Product2 string, Frequency bigint, bucket int, version int"
+_COUNTED = "invoice string, stock_code string, n bigint, version int"
+_VERSIONS = "version int, bucket int"
+
+
+def _bucketed(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("bucket", F.pmod(F.hash("Product1", "Product2"), F.lit(PAIR_BUCKETS)))
+
+
+def _finish_version(spark: SparkSession, store: str, version: int, buckets: list[int]) -> None:
+    """Make a version's line counts and buckets count; one small append, so it happens wholly or not at all."""
+    rows = spark.createDataFrame([(version, b) for b in [-1, *buckets]], _VERSIONS)
+    rows.coalesce(1).write.mode("append").parquet(f"{store}/pair_versions")
+
+
+def _write_version(df: DataFrame, path: str, version: int, *partition_by: str) -> None:
+    _overwrite_partitions(df.withColumn("version", F.lit(version)), path, "version", *partition_by)
+
+
 def init_pair_store(spark: SparkSession, clean: DataFrame, store: str) -> None:
     """Start a pair store from a full clean table: its line counts and pair frequencies."""
     from tillwise.operators.baskets import pair_frequencies_from_counts
 
-    line_counts(clean).write.mode("overwrite").parquet(f"{store}/line_counts/v0")
-    counts = spark.read.parquet(f"{store}/line_counts/v0")
-    pair_frequencies_from_counts(counts).write.mode("overwrite").parquet(f"{store}/pairs/v0")
-    spark.createDataFrame([(0,)], "version int").write.mode("overwrite").parquet(f"{store}/pairs_version")
-
+    _write_version(line_counts(clean), f"{store}/line_counts", 0)
+    counts = spark.read.schema(_COUNTED).parquet(f"{store}/line_counts").drop("version")
+    pairs = _bucketed(pair_frequencies_from_counts(counts)).repartition("bucket")
+    _write_version(pairs, f"{store}/pairs", 0, "bucket")
+    _finish_version(spark, store, 0, list(range(PAIR_BUCKETS)))
 
-def _current_version(spark: SparkSession, store: str) -> int:
-    return spark.read.parquet(f"{store}/pairs_version").agg(F.max("version")).first()[0]
 
-
-def _pair_log(spark: SparkSession, log_path: str, version: int) -> DataFrame | None:
-    """File names merged by versions 1..``version``; later (unfinished) versions do not count."""
-    if version < 1 or not _exists(spark, log_path):
-        return None
-    return spark.read.parquet(log_path).filter(F.col("source").isin([f"v{i}" for i in range(1, version + 1)]))
+def read_pairs(spark: SparkSession, store: str) -> DataFrame:
+    """The stored pair frequencies: of each bucket, its latest finished version."""
+    latest = read_if_present(spark, f"{store}/pair_versions", _VERSIONS).where("bucket >= 0").groupBy("bucket").agg(F.max("version").alias("version"))
+    stored = spark.read.schema(_BUCKETED).parquet(f"{store}/pairs")
+    return stored.join(F.broadcast(latest), ["bucket", "version"]).select("Product1", "Product2", "Frequency")
 
 
 def merge_files_into_pairs(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
     """Add the pairs of landed files not merged before to the stored pair frequencies.
 
-    Each merge writes a new version of the line counts, the pair table and the
-    merged-file log, and only then appends the version number; a crash before
-    that leaves the previous version current (and its log), so a retry
-    recomputes and overwrites the same new version.
+    A merge appends the line counts of its own files and rewrites only the
+    buckets of pairs that change; all else stays untouched.  It counts once its
+    version is recorded as finished: whatever an interrupted merge wrote is
+    ignored and overwritten by the next one.
     """
     from tillwise.operators.cleaning import clean_lines
     from tillwise.plans.jobs import landed_raw_lines
-
     from tillwise.session import checkpoint_root
 
     checkpoint_root(spark)
-    log_path = f"{store}/pair_merged_files"
-    version = _current_version(spark, store)
-    log = _pair_log(spark, log_path, version)
-    fresh = files if log is None else files.join(log.select("file_name"), "file_name", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    if fresh.limit(1).count():
-        nxt = version + 1
-        old_counts = spark.read.parquet(f"{store}/line_counts/v{version}")
-        new_counts = line_counts(clean_lines(landed_raw_lines(fresh))).checkpoint(eager=True)
-        delta = pair_delta(old_counts, new_counts)
-        pairs = (
-            spark.read.parquet(f"{store}/pairs/v{version}")
-            .join(delta, ["Product1", "Product2"], "full_outer")
-            .select("Product1", "Product2", (F.coalesce("Frequency", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("Frequency"))
-        )
-        pairs.write.mode("overwrite").parquet(f"{store}/pairs/v{nxt}")
-        counts = (
-            old_counts.unionByName(new_counts).groupBy(S.INVOICE, S.STOCK_CODE).agg(F.sum("n").alias("n"))
+    version = read_if_present(spark, f"{store}/pair_versions", _VERSIONS).agg(F.max("version")).first()[0]
+    merged = read_if_present(spark, f"{store}/pair_merged_files", "file_name string, version int").where(F.col("version") <= version)
+    fresh = files.select("file_name").distinct().join(merged.select("file_name"), "file_name", "left_anti").checkpoint(eager=True)
+    if not fresh.isEmpty():
+        own = files.join(fresh, "file_name", "left_semi")
+        _write_version(line_counts(clean_lines(landed_raw_lines(own))), f"{store}/line_counts", version + 1)
+        counts = spark.read.schema(_COUNTED).parquet(f"{store}/line_counts")
+        old = counts.where(F.col("version") <= version).groupBy(S.INVOICE, S.STOCK_CODE).agg(F.sum("n").alias("n"))
+        change = _bucketed(pair_delta(old, counts.where(F.col("version") == version + 1).drop("version"))).checkpoint(eager=True)
+        buckets = [r.bucket for r in change.select("bucket").distinct().collect()]
+        updated = (
+            _bucketed(read_pairs(spark, store))
+            .where(F.col("bucket").isin(buckets))
+            .unionByName(change.withColumnRenamed("d", "Frequency"))
+            .groupBy("bucket", "Product1", "Product2")
+            .agg(F.sum("Frequency").alias("Frequency"))
         )
-        counts.write.mode("overwrite").parquet(f"{store}/line_counts/v{nxt}")
-        record_merged(fresh, f"v{nxt}", log_path)
-        spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{store}/pairs_version")
-        version = nxt
-    return spark.read.parquet(f"{store}/pairs/v{version}")
+        _write_version(updated.repartition("bucket"), f"{store}/pairs", version + 1, "bucket")
+        _write_version(fresh, f"{store}/pair_merged_files", version + 1)
+        _finish_version(spark, store, version + 1, buckets)
+    return read_pairs(spark, store)

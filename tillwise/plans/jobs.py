@@ -5,14 +5,16 @@
 * publish: production tables to four dashboard extracts;
 * :func:`sales_run`: the three in order, stopping at the first failure.
 
-Every write replaces its target, so a rerun from the start repairs a run that
-stopped partway: no rows twice and no leftovers.  The clean table is written
-first and the other three tables are computed from the stored copy, which
-cuts the lineage and shares the one clean pass between the summaries.
+Every stage writes new versions of its tables and switches to them at its end, so
+a run that stops partway leaves the earlier tables as they were, and a rerun from
+the start replaces them all.  The clean table is written first and the other
+three are computed from the stored copy, which cuts the lineage and shares the
+one clean pass between the summaries.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,10 @@ from pyspark.sql import types as T
 from tillwise import schema as S
 from tillwise.operators import baskets, cleaning, export, summaries
 from tillwise.sources.extracts import extract_path, read_extract, write_extract
-from tillwise.sources.landed import parse_landed_files
-from tillwise.sources.tables import table_replace, table_scan
+from tillwise.sources.landed import extra_columns, parse_landed_files, read_landing_folder
+from tillwise.sources.tables import new_version, switch_tables, table_replace, table_scan, write_version
+
+log = logging.getLogger(__name__)
 
 RAW_NAMESPACE = "raw_data"
 RAW_TABLE = "invoice_lines"
@@ -43,10 +47,19 @@ def landed_raw_lines(files: DataFrame) -> DataFrame:
     return cleaning.normalize_missing(parse_landed_files(files).select(*S.RAW_COLUMNS))
 
 
-def ingest_job(spark: SparkSession, files: DataFrame, store_root: str) -> DataFrame:
-    """Landed CSV files to the raw table; returns its row count."""
-    table_replace(spark, landed_raw_lines(files), RAW_NAMESPACE, RAW_TABLE, store_root)
-    n = table_scan(spark, RAW_NAMESPACE, RAW_TABLE, store_root).count()
+def ingest_job(spark: SparkSession, files: DataFrame | str, store_root: str) -> DataFrame:
+    """Landed CSV files to the raw table; returns its row count.
+
+    ``files`` is a landing folder or a table of (file_name, landed_at, body).
+    Header columns beyond the eight known ones are kept under their own names.
+    """
+    if isinstance(files, str):
+        files = read_landing_folder(spark, files)
+    more = extra_columns(files)
+    raw = cleaning.normalize_missing(parse_landed_files(files, extra=more).select(*S.RAW_COLUMNS, *(f"`{c}`" for c in more)))
+    stored = table_replace(spark, raw, RAW_NAMESPACE, RAW_TABLE, store_root)
+    n = stored.count()
+    log.info("raw table: %d rows, columns %s", n, ", ".join(stored.columns))
     return _counts(spark, {RAW_TABLE: n})
 
 
@@ -57,19 +70,21 @@ def production_tables(spark: SparkSession, store_root: str) -> dict[str, DataFra
 def transform_job(spark: SparkSession, raw: DataFrame, store_root: str, k: int = 1000) -> DataFrame:
     """Raw lines to the clean table, daily and monthly summaries and the top-``k`` pair report.
 
-    The clean table is written first; its write evaluates every kept row, so a
-    malformed invoice time fails the job before any other table is written.
-    Returns one row per written table with its row count.
+    All four change together once the last is written: if a malformed invoice
+    time or anything else fails the job, the earlier tables stay.  Returns one row
+    per written table with its row count.
     """
-    table_replace(spark, cleaning.clean_lines(raw), PRODUCTION_NAMESPACE, S.CLEAN_TABLE, store_root)
-    clean = table_scan(spark, PRODUCTION_NAMESPACE, S.CLEAN_TABLE, store_root)
+    version = new_version()
+    write = lambda name, df: write_version(spark, df, PRODUCTION_NAMESPACE, name, store_root, version)
+    clean = write(S.CLEAN_TABLE, cleaning.clean_lines(raw.select(*S.RAW_COLUMNS)))
     derived = {
         S.DAILY_TABLE: summaries.daily_sales(clean),
         S.MONTHLY_TABLE: summaries.monthly_sales(clean),
         S.PAIRS_TABLE: baskets.product_pair_summary(clean, k),
     }
     for name, df in derived.items():
-        table_replace(spark, df, PRODUCTION_NAMESPACE, name, store_root)
+        write(name, df)
+    switch_tables(spark, PRODUCTION_NAMESPACE, list(S.PRODUCTION_TABLES), store_root, version)
     return _counts(spark, {name: df.count() for name, df in production_tables(spark, store_root).items()})
 
 
@@ -106,7 +121,7 @@ def _total_rows(report: DataFrame) -> int:
 
 def sales_run(
     spark: SparkSession,
-    files: DataFrame,
+    files: DataFrame | str,
     store_root: str,
     extract_root: str,
     stages: Sequence[str] = STAGES,
@@ -115,8 +130,9 @@ def sales_run(
 ) -> DataFrame:
     """Ingest, transform and publish in order; a stage starts only if the previous one succeeded.
 
-    Returns one row per stage reached: stage, ok, and rows (total rows the stage
-    wrote, null when it failed).
+    ``files`` is a landing folder or a table of landed files.  Returns one row per
+    stage reached: stage, ok, and rows (total rows the stage wrote, null when it
+    failed; the error is logged).
     """
     results: list[tuple[str, bool, int | None]] = []
     for stage in stages:
@@ -131,6 +147,7 @@ def sales_run(
                 raise ValueError(f"unknown stage {stage!r}")
             results.append((stage, True, _total_rows(report)))
         except Exception:
+            log.exception("stage %s failed", stage)
             results.append((stage, False, None))
             break
     schema = T.StructType(
@@ -147,9 +164,9 @@ def run_succeeded(report: DataFrame) -> bool:
 
 def run_outputs(spark: SparkSession, store_root: str, extract_root: str) -> DataFrame:
     """Row counts of every output of a run: the raw table, four production tables and four extracts."""
-    counts = {f"{RAW_NAMESPACE}.{RAW_TABLE}": table_scan(spark, RAW_NAMESPACE, RAW_TABLE, store_root).count()}
+    counts = {RAW_TABLE: table_scan(spark, RAW_NAMESPACE, RAW_TABLE, store_root).count()}
     for name, df in production_tables(spark, store_root).items():
-        counts[f"{PRODUCTION_NAMESPACE}.{name}"] = df.count()
+        counts[name] = df.count()
     for name in S.EXTRACT_NAMES.values():
         counts[name] = read_extract(spark, extract_path(extract_root, name)).count()
     return _counts(spark, counts, key="output")
@@ -162,9 +179,11 @@ def clean_with_quarantine(spark: SparkSession, raw: DataFrame, store_root: str)
     """Write the clean table and, beside it, every rejected raw line with its reason; returns the rejected lines."""
     from tillwise.operators.quality import quarantine_rejected_lines
 
-    table_replace(spark, cleaning.clean_lines(raw), PRODUCTION_NAMESPACE, S.CLEAN_TABLE, store_root)
-    table_replace(spark, quarantine_rejected_lines(raw), PRODUCTION_NAMESPACE, QUARANTINE_TABLE, store_root)
-    return table_scan(spark, PRODUCTION_NAMESPACE, QUARANTINE_TABLE, store_root)
+    version = new_version()
+    write_version(spark, cleaning.clean_lines(raw), PRODUCTION_NAMESPACE, S.CLEAN_TABLE, store_root, version)
+    rejected = write_version(spark, quarantine_rejected_lines(raw), PRODUCTION_NAMESPACE, QUARANTINE_TABLE, store_root, version)
+    switch_tables(spark, PRODUCTION_NAMESPACE, [S.CLEAN_TABLE, QUARANTINE_TABLE], store_root, version)
+    return rejected
 
 
 def store_clean_by_month(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
@@ -204,7 +223,7 @@ def jdbc_transform_job(
 
     checkpoint_root(spark)
     raw = jdbc.jdbc_scan(spark, url, raw_table, properties, partition_column=partition_column)
-    clean = cleaning.clean_lines(raw).checkpoint(eager=True)
+    clean = cleaning.clean_stored_lines(raw).checkpoint(eager=True)
     outputs = {
         S.CLEAN_TABLE: clean,
         S.DAILY_TABLE: summaries.daily_sales(clean),
@@ -213,5 +232,4 @@ def jdbc_transform_job(
     }
     for name, df in outputs.items():
         jdbc.jdbc_replace(spark, df, url, f"{namespace}.{name}", properties)
-    counts = {name: jdbc.jdbc_scan(spark, url, f"{namespace}.{name}", properties).count() for name in outputs}
-    return _counts(spark, counts)
+    return _counts(spark, {name: jdbc.table_size(spark, url, f"{namespace}.{name}", properties) for name in outputs})

@@ -9,13 +9,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise import schema as S
 from tillwise.operators import cleaning
 from tillwise.plans import jobs
 from tillwise.plans.reports import raw_lines, read_table
 from tillwise.session import new_work_dir
-from tillwise.sources import extracts, jdbc, tables
+from tillwise.sources import csv_files, extracts, jdbc, landed, tables
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -47,17 +48,6 @@ def sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sales_run(spark, files, new_work_dir(spark, "store"), new_work_dir(spark, "extracts"))
 
 
-def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run stopped after its transform stage, then rerun from the start twice; the outputs it leaves."""
-    files = read_table(spark, data_dir, "invoice_files")
-    store, out = new_work_dir(spark, "store"), new_work_dir(spark, "extracts")
-    jobs.sales_run(spark, files, store, out, stages=("ingest", "transform"))
-    for _ in range(2):
-        if not jobs.run_succeeded(jobs.sales_run(spark, files, store, out)):
-            raise RuntimeError("rerun failed")
-    return jobs.run_outputs(spark, store, out)
-
-
 def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "extracts")
     paths = extracts.export_tables({"invoice_lines": raw_lines(spark, data_dir)}, out)
@@ -77,7 +67,7 @@ def jdbc_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     props = {"driver": DERBY_DRIVER}
     stored = read_table(spark, data_dir, "stored_lines")
     jdbc.jdbc_replace(spark, stored, url, "RAW_DATA.STORED_LINES", props)
-    return jdbc.jdbc_scan(spark, url, "RAW_DATA.STORED_LINES", props)
+    return jdbc.jdbc_scan(spark, url, "RAW_DATA.STORED_LINES", props, partition_column="quantity")
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +77,20 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'store')}/production/invoice_lines_clean_by_month"
     return jobs.store_clean_by_month(spark, cleaning.clean_lines(raw_lines(spark, data_dir)), path)
+
+
+def inferred_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of a landing folder's raw table: the narrowest type that fits, and how many values it has.
+
+    The values are read again with those types; a value lost that way fails the report.
+    """
+    files = landed.read_landing_folder(spark, folder)
+    more = landed.extra_columns(files)
+    raw = cleaning.normalize_missing(landed.parse_landed_files(files, extra=more).drop("file_name", "landed_at", "record_no"))
+    types = csv_files.narrowest_types(raw)
+    typed = raw.select(*(csv_files.typed(F.col(f"`{c}`"), t).alias(c) for c, t in types.items()))
+    count = lambda df: df.agg(*(F.count(f"`{c}`").alias(c) for c in types)).first().asDict()
+    filled = count(typed)
+    if filled != count(raw):
+        raise ValueError("the inferred types lose values")
+    return spark.createDataFrame([(c, t, filled[c]) for c, t in types.items()], "column string, type string, filled bigint")

@@ -1,28 +1,75 @@
-"""Stored tables: Parquet folders under a store root, one folder per namespace.
+"""Stored tables: versions of Parquet folders under a store root, and a log that names the current ones.
 
-``<root>/<namespace>/<name>`` holds one table.  A replace rewrites the folder
-(rows and schema), so reruns are idempotent; tables are also registered in the
-session catalog as ``namespace.name`` for SQL.  A later session reads the
-folder directly, with the schema stored in the Parquet files.
+``<root>/<namespace>/<name>/<version>`` holds one version of a table.  A replace
+writes new versions first and then names them all in one appended log entry, so
+tables that belong together change together, and a failed replace leaves the
+earlier rows as they are.  Earlier versions stay on storage until someone removes
+them.  Tables are also registered in the session catalog as ``namespace.name``.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOG_SCHEMA = "entry bigint, name string, version string"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``, or no rows if there is no such folder; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _namespace(root: str, namespace: str) -> str:
+    return f"{root.rstrip('/')}/{namespace}"
+
+
+def _log(spark: SparkSession, namespace: str, root: str) -> DataFrame:
+    return read_if_present(spark, f"{_namespace(root, namespace)}/table_versions", _LOG_SCHEMA)
+
+
+def new_version() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def write_version(spark: SparkSession, df: DataFrame, namespace: str, name: str, root: str, version: str) -> DataFrame:
+    """Write a version of a table that nobody reads yet; returns the stored rows."""
+    path = f"{_namespace(root, namespace)}/{name}/{version}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def table_path(root: str, namespace: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{namespace}/{name}"
+def switch_tables(spark: SparkSession, namespace: str, names: list[str], root: str, version: str) -> None:
+    """Make ``version`` the current one of all ``names`` at once."""
+    folder = _namespace(root, namespace)
+    last = _log(spark, namespace, root).agg(F.max("entry")).first()[0] or 0
+    entries = spark.createDataFrame([(last + 1, name, version) for name in names], _LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{folder}/table_versions")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{folder}'")
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{folder}/{name}/{version}'")
 
 
-def table_replace(spark: SparkSession, df: DataFrame, namespace: str, name: str, root: str) -> str:
-    """Create the namespace if absent, then replace the table's rows and schema. Returns its path."""
-    path = table_path(root, namespace, name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}'")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{namespace}`.`{name}`")
-    return path
+def table_replace(spark: SparkSession, df: DataFrame, namespace: str, name: str, root: str) -> DataFrame:
+    """Create the namespace if absent, then replace the table's rows and schema. Returns the stored rows."""
+    version = new_version()
+    stored = write_version(spark, df, namespace, name, root, version)
+    switch_tables(spark, namespace, [name], root, version)
+    return stored
 
 
 def table_scan(spark: SparkSession, namespace: str, name: str, root: str) -> DataFrame:
-    """Read a whole stored table, from this session's catalog or, in a later session, from its folder."""
-    return spark.read.parquet(table_path(root, namespace, name))
+    """Read a whole stored table, with its stored schema, in this or any later session."""
+    current = _log(spark, namespace, root).where(F.col("name") == name).agg(F.max_by("version", "entry")).first()[0]
+    if current is None:
+        raise LookupError(f"no table {namespace}.{name} under {root}")
+    return spark.read.parquet(f"{_namespace(root, namespace)}/{name}/{current}")
