@@ -37,11 +37,6 @@ def line_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(S.INVOICE, S.STOCK_CODE).agg(F.count(F.lit(1)).alias("n"))
 
 
-def canonical_pairs(a: Column, b: Column) -> tuple[Column, Column]:
-    """Order two codes in binary text order: (lesser, greater)."""
-    return F.least(a, b), F.greatest(a, b)
-
-
 def weighted_pairs(clean: DataFrame) -> DataFrame:
     """Per invoice and code pair Product1 <= Product2, the number of line pairs it holds (``w``)."""
     return weighted_pairs_from_counts(line_counts(clean))

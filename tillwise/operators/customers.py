@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
-from tillwise.operators.summaries import money_sum
+from tillwise.session import stored
 
 
 def customer_summary(clean: DataFrame) -> DataFrame:
     """Per customer: distinct invoices, lines, net sales, refund invoices, first and last purchase time."""
     return (
         clean.filter(F.col(S.CUSTOMER_ID).isNotNull())
+        .groupBy(S.CUSTOMER_ID, S.INVOICE)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.col(S.TOTAL_AMOUNT).cast("decimal(28,6)")).alias("_sales"),
+            F.bool_or(S.REFUND).alias("_refund"),
+            F.min(S.INVOICE_DATE).alias("_first"),
+            F.max(S.INVOICE_DATE).alias("_last"),
+        )
         .groupBy(S.CUSTOMER_ID)
         .agg(
-            F.count_distinct(S.INVOICE).alias("invoices"),
-            F.count(F.lit(1)).alias("lines"),
-            money_sum(F.col(S.TOTAL_AMOUNT)).alias("net_sales"),
-            F.count_distinct(F.when(F.col(S.REFUND), F.col(S.INVOICE))).alias("refund_invoices"),
-            F.min(S.INVOICE_DATE).alias("first_purchase"),
-            F.max(S.INVOICE_DATE).alias("last_purchase"),
+            F.count(S.INVOICE).alias("invoices"),
+            F.sum("lines").alias("lines"),
+            F.coalesce(F.sum("_sales"), F.lit(0)).cast("double").alias("net_sales"),
+            F.count_if("_refund").alias("refund_invoices"),
+            F.min("_first").alias("first_purchase"),
+            F.max("_last").alias("last_purchase"),
         )
     )
 
@@ -86,6 +94,7 @@ def customer_rfm_scores(clean: DataFrame) -> DataFrame:
         F.col("invoices").alias("frequency"),
         F.col("net_sales").alias("monetary"),
     ).withColumn("_neg_recency", -F.col("recency_days"))
+    base = stored(base)  # each score ranks it anew
     n = base.count()
     if n == 0:
         empty = base.select(S.CUSTOMER_ID, "recency_days", "frequency", "monetary")

@@ -1,10 +1,8 @@
-"""Co-purchase graph analytics as iterative DataFrame jobs.
+"""Graph analytics as iterative DataFrame jobs: connected components and PageRank.
 
-Nodes are stock codes and edges come from pair frequencies.  Each iteration
-is a join of the (small) node state with the edge list plus an aggregation;
-the node state is checkpointed to the session's checkpoint folder every few
-iterations so the lineage (and the plan) stays short however long the
-iteration runs.  Convergence is checked with one small aggregate per step.
+Each round is a join and an aggregation; its result is written to the session's
+checkpoint folder, so lineage and plans stay short however long the iteration
+runs.  Iterations end when nothing changes any more, not after a fixed number.
 """
 
 from __future__ import annotations
@@ -12,84 +10,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+from tillwise.session import stored
 
-
-def _undirected(pairs: DataFrame, min_frequency: int) -> DataFrame:
-    edges = pairs.filter((F.col("Product1") != F.col("Product2")) & (F.col("Frequency") >= min_frequency))
-    return edges.select(F.col("Product1").alias("src"), F.col("Product2").alias("dst"), F.col("Frequency").alias("w")).unionByName(
-        edges.select(F.col("Product2").alias("src"), F.col("Product1").alias("dst"), F.col("Frequency").alias("w"))
-    )
+STEPS_PER_CHECKPOINT = 4
 
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    from tillwise.session import checkpoint_root
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns a, b); component is the smallest node reachable.
 
-    if step % CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+    Each round links every node's larger neighbours to its smallest one, then
+    its smaller neighbours to the smallest one; the number of rounds grows with
+    the logarithm of the longest path.  Rows are edges only, so a hub of
+    millions of neighbours is never gathered in one row, and both groupings
+    are combined before the shuffle.  Null nodes and loops are ignored.
+    """
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        edges = stored(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        # The same number of edges with the same sum of hashes: a round that changed nothing.
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
 
 
-def product_graph_components(pairs: DataFrame, min_frequency: int = 5, max_iterations: int = 1000) -> DataFrame:
+def product_graph_components(pairs: DataFrame, min_frequency: int = 5) -> DataFrame:
     """Connected components of the graph of pairs with frequency >= ``min_frequency``.
 
-    Min-label propagation: every code starts with its own label and takes the
-    smallest label among itself and its neighbours until nothing changes.
     Returns stock_code, component (its smallest code) and the component size.
     """
-    edges = _undirected(pairs, min_frequency).select("src", "dst").persist()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for step in range(1, max_iterations + 1):
-        offers = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
-        updated = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        updated = _cut(updated, step)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    edges.unpersist()
-    return labels.join(sizes, "label").select(F.col("node").alias("stock_code"), F.col("label").alias("component"), "size")
+    linked = pairs.where((F.col("Product1") != F.col("Product2")) & (F.col("Frequency") >= min_frequency))
+    parts = connected_components(linked.select(F.col("Product1").alias("a"), F.col("Product2").alias("b")))
+    sizes = parts.groupBy("component").agg(F.count("*").alias("size"))
+    return parts.join(sizes, "component").select(F.col("node").alias("stock_code"), "component", "size")
 
 
-def product_pagerank(
-    pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 200
-) -> DataFrame:
+def product_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """PageRank of the weighted, undirected co-purchase graph (non-self pairs, weight = frequency).
 
-    Power iteration until the L1 change of the rank vector over ``CHECKPOINT_EVERY``
-    steps falls below ``tolerance``.
+    Power iteration until no rank changes by more than its ``tolerance``-th part
+    over ``STEPS_PER_CHECKPOINT`` steps, whatever the number of products.
     """
-    edges = _undirected(pairs, 1)
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_wsum"))
-    transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")).persist()
-    )
-    nodes = out_weight.select(F.col("src").alias("node"))
+    edges = pairs.where("Product1 != Product2").select(F.col("Product1").alias("src"), F.col("Product2").alias("dst"), F.col("Frequency").alias("w"))
+    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
+    weights = edges.groupBy("src").agg(F.sum("w").alias("_all"))
+    steps = stored(edges.join(weights, "src").select("src", "dst", (F.col("w") / F.col("_all")).alias("p")))
+    nodes = stored(steps.select(F.col("src").alias("node")).distinct())
     n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("stock_code"), F.lit(0.0).alias("pagerank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    previous = ranks
-    for step in range(1, max_iterations + 1):
-        contrib = (
-            transitions.join(ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-        )
-        ranks = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        if step % CHECKPOINT_EVERY:
-            continue
-        # Checkpoint, then compare with the previous checkpoint (CHECKPOINT_EVERY steps back).
-        ranks = _cut(ranks, step)
-        delta = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        previous = ranks
-        if delta is not None and delta < tolerance:
-            break
-    transitions.unpersist()
+    ranks = nodes.withColumn("rank", F.lit(1.0 / max(1, n)))
+    change = 1.0 if n else 0.0
+    while change > tolerance:
+        before = ranks
+        for _ in range(STEPS_PER_CHECKPOINT):
+            given = steps.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+            ranks = given.agg((F.lit((1 - damping) / n) + damping * F.sum(F.col("p") * F.col("rank"))).alias("rank"))
+        ranks = stored(ranks)
+        change = ranks.join(before.withColumnRenamed("rank", "_old"), "node").agg(F.max(F.abs(F.col("rank") / F.col("_old") - 1))).first()[0]
     return ranks.select(F.col("node").alias("stock_code"), F.col("rank").alias("pagerank"))

@@ -7,10 +7,13 @@ the self-join only sees items that can still qualify.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
+from tillwise.session import stored
 
 
 def invoice_item_sets(clean: DataFrame) -> DataFrame:
@@ -20,8 +23,8 @@ def invoice_item_sets(clean: DataFrame) -> DataFrame:
 
 def association_rules(clean: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Rules A -> B over pairs of different codes with support b(A,B)/N >= ``min_support``."""
-    items = invoice_item_sets(clean)
-    n = clean.select(S.INVOICE).distinct().count()
+    items = stored(invoice_item_sets(clean))
+    n = items.select(S.INVOICE).distinct().count()
     if n == 0:
         return clean.sparkSession.createDataFrame(
             [], "antecedent string, consequent string, baskets bigint, support double, confidence double, lift double"
@@ -56,44 +59,28 @@ def association_rules(clean: DataFrame, min_support: float = 0.001) -> DataFrame
 def frequent_itemsets(clean: DataFrame, min_support: float = 0.01, max_size: int | None = None) -> DataFrame:
     """All code sets held by at least ``min_support`` of invoices (any size), level by level (Apriori).
 
-    Level ``k`` keeps, per invoice, the frequent ``k``-sets it holds; each is
-    extended by the invoice's frequent codes that sort after the set's last code,
-    the extensions are counted per invoice once, and only frequent ones survive to
-    the next level.  Every level is a join and a partial aggregation; levels are
-    checkpointed to keep plans short.  Sets list codes in binary text order.
+    A set of the next level joins two frequent sets of an invoice that differ in
+    their last code only, if those two codes are a frequent pair themselves.  The
+    joined sets are counted before anything is stored; only the frequent ones are
+    written, for the next level.  Sets list codes in binary text order.
     """
-    from tillwise.session import checkpoint_root
-
-    spark = clean.sparkSession
-    items = invoice_item_sets(clean)
-    n = items.select(S.INVOICE).distinct().count()
-    schema = "items array<string>, baskets bigint"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    min_count = min_support * n
-    support = items.groupBy(S.STOCK_CODE).agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_count)
-    kept = items.join(support.select(S.STOCK_CODE), S.STOCK_CODE, "left_semi").select(
-        S.INVOICE, F.col(S.STOCK_CODE).alias("item")
-    )
-    checkpoint_root(spark)
-    kept = kept.checkpoint(eager=True)
-    level = support.select(F.array(S.STOCK_CODE).alias("items"), "baskets").checkpoint(eager=True)
-    found = [level]
-    occurrences = kept.select(S.INVOICE, F.array("item").alias("items"))
-    size = 1
-    while level.limit(1).count() > 0 and (max_size is None or size < max_size):
-        grown = (
-            occurrences.join(kept, S.INVOICE)
-            .filter(F.col("item") > F.element_at("items", -1))
-            .select(S.INVOICE, F.concat("items", F.array("item")).alias("items"))
-            .checkpoint(eager=True)
-        )
-        level = grown.groupBy("items").agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_count)
-        level = level.checkpoint(eager=True)
-        occurrences = grown.join(level.select("items"), "items", "left_semi")
-        found.append(level)
+    items = stored(invoice_item_sets(clean).select(S.INVOICE, F.col(S.STOCK_CODE).alias("last")))
+    min_count = min_support * items.select(S.INVOICE).distinct().count()
+    frequent = lambda sets: sets.groupBy("first", "last").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_count)
+    grown = items.select(S.INVOICE, F.array().cast("array<string>").alias("first"), "last")
+    found, pairs, size = [], None, 0
+    while True:
+        level = stored(frequent(grown))
+        found.append(level.select(F.concat("first", F.array("last")).alias("items"), "baskets"))
         size += 1
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        if level.isEmpty() or size == max_size:
+            break
+        if size == 2:
+            pairs = level.select(F.col("first")[0].alias("_a"), F.col("last").alias("_b"))
+        held = stored(grown.join(level.drop("baskets"), ["first", "last"]))
+        other = held.withColumnRenamed("last", "_next")
+        grown = held.join(other, [S.INVOICE, "first"]).where("last < _next")
+        if pairs is not None:
+            grown = grown.join(pairs, (F.col("last") == F.col("_a")) & (F.col("_next") == F.col("_b")), "left_semi")
+        grown = grown.select(S.INVOICE, F.concat("first", F.array("last")).alias("first"), F.col("_next").alias("last"))
+    return reduce(DataFrame.unionByName, found)

@@ -1,12 +1,13 @@
 """Models fitted with Spark ML: customer segments, recommendations, a sales forecast, basket completion.
 
 All fitting is distributed (Spark ML estimators over DataFrames); only model
-parameters and the label index of product codes (bounded by the catalogue)
-live on the driver.
+parameters live on the driver.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tillwise import schema as S
 from tillwise.operators.customers import customer_summary
 from tillwise.operators.itemsets import association_rules, invoice_item_sets
 from tillwise.operators.summaries import daily_sales
+from tillwise.session import stored
 
 
 def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -50,35 +52,34 @@ def product_recommendations(clean: DataFrame, n: int = 10, rank: int = 16, seed:
     """Top ``n`` products per customer that the customer has not bought, by implicit-feedback ALS.
 
     Feedback is the number of invoices in which the customer bought the product
-    (refund lines excluded).
+    (refund lines excluded).  Customers who have bought about equally many
+    products are asked for together, each group for as many more products as its
+    members own, so everyone gets ``n`` new ones, or all that are left.
     """
-    from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
 
-    bought = (
+    bought = stored(
         clean.filter(F.col(S.CUSTOMER_ID).isNotNull() & ~F.col(S.REFUND))
         .groupBy(S.CUSTOMER_ID, S.STOCK_CODE)
-        .agg(F.count_distinct(S.INVOICE).alias("invoices"))
-    )
-    indexer = StringIndexer(inputCol=S.STOCK_CODE, outputCol="_item", stringOrderType="alphabetAsc").fit(bought)
-    labels = indexer.labels
-    ratings = indexer.transform(bought).select(
-        F.col(S.CUSTOMER_ID).cast("int").alias("_user"), F.col("_item").cast("int"), F.col("invoices").cast("float").alias("_r"), S.CUSTOMER_ID
+        .agg(F.count_distinct(S.INVOICE).cast("float").alias("invoices"))
     )
-    als = ALS(userCol="_user", itemCol="_item", ratingCol="_r", implicitPrefs=True, rank=rank, seed=seed,
-              coldStartStrategy="drop", nonnegative=True)
+    numbered = bought.select(S.STOCK_CODE).distinct().orderBy(S.STOCK_CODE).rdd.zipWithIndex().map(lambda x: (x[0][0], x[1]))
+    codes = stored(clean.sparkSession.createDataFrame(numbered, f"{S.STOCK_CODE} string, item int"))
+    ratings = bought.join(codes, S.STOCK_CODE).select(F.col(S.CUSTOMER_ID).cast("int").alias("user"), "item", "invoices")
+    if ratings.isEmpty():
+        return bought.select(S.CUSTOMER_ID, F.lit(0).alias("rank"), S.STOCK_CODE, F.lit(0.0).alias("score"))
+    als = ALS(userCol="user", itemCol="item", ratingCol="invoices", implicitPrefs=True, rank=rank, seed=seed, nonnegative=True)
     model = als.fit(ratings)
-    candidates = model.recommendForAllUsers(n + 50).select("_user", F.posexplode("recommendations").alias("_pos", "_rec"))
-    items = F.array(*[F.lit(x) for x in labels])
-    scored = candidates.select(
-        F.col("_user").cast("bigint").alias(S.CUSTOMER_ID),
-        F.element_at(items, F.col("_rec._item") + 1).alias(S.STOCK_CODE),
-        F.col("_rec.rating").cast("double").alias("score"),
-    )
-    fresh = scored.join(bought.select(S.CUSTOMER_ID, S.STOCK_CODE), [S.CUSTOMER_ID, S.STOCK_CODE], "left_anti")
-    w = Window.partitionBy(S.CUSTOMER_ID).orderBy(F.col("score").desc(), F.col(S.STOCK_CODE))
+    owned = stored(ratings.groupBy("user").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size")))
+    groups = [
+        model.recommendForUserSubset(owned.where(F.col("size") == row.size), n + 2**row.size)
+        for row in owned.select("size").distinct().collect()
+    ]
+    scored = reduce(DataFrame.unionByName, groups).select("user", F.explode("recommendations").alias("_r")).select("user", "_r.item", F.col("_r.rating").cast("double").alias("score"))
+    fresh = scored.join(ratings, ["user", "item"], "left_anti").join(codes, "item")
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col(S.STOCK_CODE))
     return fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
-        S.CUSTOMER_ID, F.col("rank").cast("int"), S.STOCK_CODE, "score"
+        F.col("user").cast("bigint").alias(S.CUSTOMER_ID), "rank", S.STOCK_CODE, "score"
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
-from tillwise.operators.baskets import pair_frequencies
+from tillwise.operators.baskets import line_counts, pair_frequencies_from_counts
+from tillwise.session import stored
 
 # Relative standard error of the distinct-count sketches (5% bounds are five standard errors).
 DISTINCT_RSD = 0.01
@@ -59,11 +60,15 @@ def approx_invoice_value_quantiles(clean: DataFrame, accuracy: int = QUANTILE_AC
 def approx_top_pairs(clean: DataFrame, support: float = 0.001) -> DataFrame:
     """Pairs bought together in at least ``support`` of all line pairs.
 
-    Counts come from the map-side-combined pair aggregation, so each task holds
-    bounded partial counts and the estimate is exact (error 0, within any stated bound).
+    A pair can't be more frequent than all line pairs with one of its codes.
+    Those add up to twice the total, so at most ``2 / support`` codes reach the
+    limit, and only their pairs are counted: memory doesn't grow with the
+    catalogue, and the counts are exact.
     """
-    pairs = pair_frequencies(clean)
-    total = pairs.agg(F.sum("Frequency")).first()[0] or 0
-    return pairs.filter(F.col("Frequency") >= F.lit(support * total)).select(
-        "Product1", "Product2", F.col("Frequency").alias("frequency_estimate")
-    )
+    counts = stored(line_counts(clean))
+    lines = counts.groupBy(S.INVOICE).agg(F.sum("n").alias("_lines"))
+    total = lines.agg(F.sum(F.col("_lines") * (F.col("_lines") - 1) / 2)).first()[0] or 0
+    reach = counts.join(lines, S.INVOICE).groupBy(S.STOCK_CODE).agg(F.sum(F.col("n") * (F.col("_lines") - 1)).alias("_reach"))
+    codes = reach.where(F.col("_reach") >= support * total).select(S.STOCK_CODE)
+    pairs = pair_frequencies_from_counts(counts.join(F.broadcast(codes), S.STOCK_CODE, "left_semi"))
+    return pairs.where(F.col("Frequency") >= support * total).withColumnRenamed("Frequency", "frequency_estimate")
