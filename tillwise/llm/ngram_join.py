@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.graph import connected_components, stored
-from tillwise.llm.runs import column, runs
+from tillwise.llm.runs import column, in_pieces, runs
 from tillwise.llm.words import mix, shingles, slices, split_words
+from tillwise.operators.graph import connected_components
+from tillwise.session import stored
 
 GROUPS = 128
 KEYS, GROUPS_PER_KEY = 40, 6
@@ -184,15 +185,9 @@ def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 85) -> Data
     copies = filled.drop("keys").join(first.where("first_id < _last"), same).select("doc_id", "first_id").where("doc_id != first_id")
     copies = stored(copies.distinct())
     places = neighbourhoods(filled.select("doc_id", "keys").join(copies, "doc_id", "left_anti"))
-    pieces = places.groupBy("place").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("_pieces"))
-    cells = (
-        places.join(pieces, "place")
-        .withColumn("piece", F.pmod(F.hash("doc_id"), "_pieces"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-        .select("doc_id", "piece", F.xxhash64("place", F.least("piece", "_other"), F.greatest("piece", "_other")).alias("cell"))
-    )
+    cells = in_pieces(places, "place", "doc_id", PIECE).select("cell", "piece", "doc_id")
     sets = docs.select("doc_id", "text").join(places.select("doc_id"), "doc_id").mapInArrow(partial(_shingle_sets, length), "doc_id bigint, shingles array<bigint>")
-    gathered = sets.join(cells, "doc_id").select("cell", "piece", "doc_id", "shingles").repartition("cell").sortWithinPartitions("cell")
+    gathered = sets.join(cells, "doc_id").repartition("cell").sortWithinPartitions("cell")
     links = gathered.mapInArrow(partial(_join, percent), "a bigint, b bigint")
     linked = connected_components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
     return described.select("doc_id", "n_shingles").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

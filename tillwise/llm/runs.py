@@ -41,10 +41,11 @@ def in_pieces(members: DataFrame, group: str, member: str, limit: int) -> DataFr
     ``members`` has a row for each membership (both columns integers).  Groups
     of one are dropped.  A group within ``limit`` is one cell with one piece; a
     larger one is cut into pieces, and every two pieces (and each by itself)
-    get a cell.  Columns: ``member``, cell, piece, lone (the cell has one piece).
+    get a cell.  Columns: ``member``,
+    group_key, cell and piece.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1").select(group, F.ceil(F.col("_n") / limit).cast("int").alias("_pieces"))
     cut = members.join(sizes, group).withColumn("piece", F.pmod(F.hash(member), "_pieces"))
     paired = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
     cell = F.when(F.col("_pieces") == 1, F.col(group)).otherwise(F.xxhash64(group, F.least("piece", "_other"), F.greatest("piece", "_other")))
-    return paired.select(member, F.col(group).alias("group_key"), cell.alias("cell"), "piece", (F.col("piece") == F.col("_other")).alias("lone"))
+    return paired.select(member, F.col(group).alias("group_key"), cell.alias("cell"), "piece")

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.graph import connected_components, stored
 from tillwise.llm.runs import column, in_pieces, runs
 from tillwise.llm.words import mix
+from tillwise.operators.graph import connected_components
+from tillwise.session import stored
 
 TABLES, BLOCKS, SCALE = 6, 2, 3.0
 #: Vectors that one task compares with each other.
