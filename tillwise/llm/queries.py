@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import contamination, language_id, language_model, line_dedup, ngram_join, passage_dedup, source_mix, vector_dedup, warc
-from tillwise.llm import personal_data as personal_data_field
+from tillwise.llm import contamination, language_id, language_model, line_dedup, ngram_join, passage_dedup, personal_data, source_mix, vector_dedup, warc
 from tillwise.session import new_work_dir
 
 
@@ -93,8 +92,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = personal_data_field.find_personal_data(docs, personal_data_field.train(docs), keep=["doc_id"])
+    found = personal_data.find_personal_data(docs, personal_data.train(docs), keep=["doc_id"])
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("pattern_spans").cast("binary"), 256).alias("base_sha256"), "spans")
