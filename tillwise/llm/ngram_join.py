@@ -34,7 +34,8 @@ GROUPS = 128
 KEYS, GROUPS_PER_KEY = 40, 6
 LEAF = 32
 #: Documents of a neighbourhood that one task compares with each other; larger ones are cut and their pieces paired.
-PIECE = 4096
+PIECE = 1024
+HOT_SHARE = 1000
 _U = np.uint64
 _NONE = np.iinfo(np.uint64).max
 
@@ -181,9 +182,14 @@ def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 85) -> Data
     described = stored(docs.select("doc_id", "text").mapInArrow(partial(_describe, length), "doc_id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>"))
     filled = described.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "same", "same_too"]
-    first = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("_last"))
-    copies = filled.drop("keys").join(first.where("first_id < _last"), same).select("doc_id", "first_id").where("doc_id != first_id")
-    copies = stored(copies.distinct())
+    first = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("_last"), F.count("*").alias("_n"))
+    first = stored(first.where("first_id < _last").drop("_last"))
+    # Copies of one text may be a large part of all rows. Fewer than HOT_SHARE texts can have that many, so those are broadcast.
+    is_hot = F.col("_n") * HOT_SHARE > described.count()
+    hot = F.broadcast(first.where(is_hot).drop("_n"))
+    narrow = filled.select("doc_id", *same)
+    copies = narrow.join(hot, same).unionByName(narrow.join(hot, same, "left_anti").join(first.where(~is_hot).drop("_n"), same))
+    copies = stored(copies.where("doc_id != first_id").select("doc_id", "first_id").distinct())
     places = neighbourhoods(filled.select("doc_id", "keys").join(copies, "doc_id", "left_anti"))
     cells = in_pieces(places, "place", "doc_id", PIECE).select("cell", "piece", "doc_id")
     sets = docs.select("doc_id", "text").join(places.select("doc_id"), "doc_id").mapInArrow(partial(_shingle_sets, length), "doc_id bigint, shingles array<bigint>")
