@@ -30,7 +30,7 @@ from tillwise.llm.words import Words, shingles, slices, split_words
 from tillwise.session import stored
 
 #: Documents whose phrases around one anchor may go to one task.
-PART = 20_000
+PART = 500
 _U = np.uint64
 _NONE = np.iinfo(np.uint64).max
 
