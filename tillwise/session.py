@@ -8,6 +8,7 @@ without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -52,6 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import the library from this process's copy, wherever the session was started.
+
+    That serves workers on this machine; for a cluster, pass the package with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), root])
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there: later steps don't compute them again."""
     checkpoint_root(df.sparkSession)
