@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import contamination, language_id, line_dedup, ngram_join, source_mix
-from tillwise.session import new_work_dir
+from tillwise.session import new_work_dir, share_package
 
 
 def _as_documents(result: DataFrame, docs: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``data_dir``."""
+    share_package(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     folder = new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

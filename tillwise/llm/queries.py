@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import contamination, language_id, language_model, line_dedup, ngram_join, passage_dedup, personal_data, source_mix, vector_dedup, warc
-from tillwise.session import new_work_dir
+from tillwise.session import new_work_dir, share_package
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
