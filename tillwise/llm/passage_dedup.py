@@ -179,8 +179,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     take nothing from others; rows with the same doc_id are one document for
     what they take from others, but each is parsed by itself.
     """
-    texts = docs.select("doc_id", "text")
-    anchors = stored(texts.where("doc_id is not null").mapInArrow(partial(_list_anchors, length), "doc_id bigint, anchor bigint"))
+    added = {"n_words": "bigint", "n_removed": "bigint"}
+    keep = carried(docs, added)
+    docs = docs.select(*keep)
+    # The texts are joined twice. With the same rows and columns in both joins, Spark shuffles them once.
+    known = docs.where("doc_id is not null")
+    texts = known.select("doc_id", "text")
+    anchors = stored(texts.mapInArrow(partial(_list_anchors, length), "doc_id bigint, anchor bigint"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.ceil(F.count("*") / PART).alias("part")).where("_first < _last")
     wanted = anchors.join(shared.select("anchor", "part"), "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "part")).alias("_shared"))
     phrases = texts.join(wanted, "doc_id").select("doc_id", "text", "_shared.anchor", "_shared.part").mapInArrow(
@@ -188,7 +193,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     factors = phrases.repartition("cell").sortWithinPartitions("doc_id").mapInArrow(partial(_factors, length), "doc_id bigint, begin int, end int")
     spans = factors.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    added = {"n_words": "bigint", "n_removed": "bigint"}
-    keep = carried(docs, added)
-    told = docs.select(*keep).join(spans, "doc_id", "left")
+    told = known.join(spans, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     return told.mapInArrow(partial(_cut, [*keep, *added]), schema(told, keep, added))
