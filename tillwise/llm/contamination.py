@@ -212,9 +212,10 @@ def mark_benchmark_text(
     keep = carried(docs, _ADDED, keep)
     empty = {"n_words": F.lit(0), "n_hit": F.lit(0), "hit_items": F.array(), "hit_spans": F.array()}
     marked = docs.select(*dict.fromkeys([*keep, "text"]), *(empty[name].cast(kind).alias(name) for name, kind in _ADDED.items()))
-    blocks = list(_blocks(items, window, block_words))
-    for left, block in zip(range(len(blocks) - 1, -1, -1), blocks):
-        names = [c for c in marked.columns if left or c in keep or c in _ADDED]
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        marked = marked.mapInArrow(partial(_scan, shared, remove and not left, names), schema(marked, names))
+    blocks = _blocks(items, window, block_words)
+    block = next(blocks)
+    while block:
+        shared, block = docs.sparkSession.sparkContext.broadcast(block), next(blocks, None)
+        names = [c for c in marked.columns if block or c in keep or c in _ADDED]
+        marked = marked.mapInArrow(partial(_scan, shared, remove and not block, names), schema(marked, names))
     return marked
