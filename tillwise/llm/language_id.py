@@ -70,7 +70,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return z / z.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, per_language: int = 1500, width: int = 16, epochs: int = 30, seed: int = 11) -> Model:
+def train(labelled: DataFrame, per_language: int = 600, width: int = 16, epochs: int = 30, seed: int = 11) -> Model:
     """Fit on at most about ``per_language`` documents of each language, the bound of what reaches the driver.
 
     ``labelled`` needs doc_id, text and lang; rows with a null in text or lang
