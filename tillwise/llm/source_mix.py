@@ -73,6 +73,8 @@ def mix_sources(
     sized = sized.withColumn("_name", F.coalesce("source", F.lit(""))).withColumn("_unnamed", F.col("source").isNull())
     buckets = max(1, math.ceil(docs.count() / ROWS_PER_BUCKET))
     sized = sized.withColumn("_bucket", F.floor((F.shiftright("_order", 11) / F.lit(2.0**53) + 0.5) * buckets))
+    if "text" not in keep:
+        sized = stored(sized)  # narrow rows, so that the texts are read once
     by_source = ["_name", "_unnamed"]
     parts = stored(sized.groupBy(*by_source, "_bucket").agg(F.sum("size").alias("_words")))
     weights = weights.select(F.coalesce("source", F.lit("")).alias("_name"), F.col("source").isNull().alias("_unnamed"), F.col("weight").cast("double").alias("_weight"))
