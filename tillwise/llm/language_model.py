@@ -65,10 +65,28 @@ def _shared_class(words: np.ndarray) -> np.ndarray:
     return OWN + (words >> _U(64 - SHARED_BITS)).astype(np.int64)
 
 
+def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``FREQUENT`` words, most frequent first, and their counts.
+
+    A small histogram of the counts tells from which count on; a sorted limit
+    would send that many words of every partition to one task.
+    """
+    size = F.floor(F.log2("n") * 16)
+    words, least = 0, 1 << 20
+    for row in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
+        words += row.words
+        if words > FREQUENT:
+            break
+        least = row.size
+    top = counts.where(size >= least).toArrow()
+    word, n = column(top, "word").view(np.uint64), column(top, "n")
+    order = np.lexsort((word, -n))
+    return word[order], n[order]
+
+
 def frequencies(counts: DataFrame) -> Frequencies:
     is_end = F.col("word") == int(END)
-    top = counts.where(~is_end).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    word, n = column(top, "word").view(np.uint64), column(top, "n")
+    word, n = _frequent(counts.where(~is_end))
     words, number, kinds = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int16)
     slot = (word % _U(SLOTS)).astype(np.int64)
     words[slot[::-1]], number[slot[::-1]] = word[::-1], n[::-1]  # the most frequent word of a slot is written last and stays
