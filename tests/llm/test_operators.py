@@ -131,6 +131,16 @@ def test_repeated_passages_go(docs, texts, monkeypatch):
     assert found == brute.repeated_passages(texts)
 
 
+@pytest.mark.parametrize("text", ["one two", "a text of no more than ten words in all"])
+def test_a_short_text_alone(spark, text):
+    alone = spark.createDataFrame([(1, text)], "doc_id bigint, text string").coalesce(1)
+    for length, percent in ((4, 85), (5, 80)):
+        found = ngram_join.near_duplicates(alone, length, percent).collect()
+        assert [(r.doc_id, r.component_id) for r in found] == [(1, 1)]
+    kept = passage_dedup.remove_repeated_passages(alone).collect()
+    assert [(r.n_words, r.n_removed, r.text) for r in kept] == [(len(text.split()), 0, text)]
+
+
 def test_mix_gives_each_source_its_target(spark, docs, texts):
     weights = source_mix.cycled_weights(docs)
     assert sorted((r.source or "~", r.weight) for r in weights.collect()) == [("s0", 5.0), ("s1", 2.0), ("~", 1.0)]

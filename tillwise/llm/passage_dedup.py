@@ -47,7 +47,8 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     width, have = length - short + 1, 1
     while have < width:  # the least of ``width`` runs from each word on
         step = min(have, width - have)
-        least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
+        reached = max(0, len(least) - step)
+        least[:reached] = np.minimum(least[:reached], least[step:])
         have += step
     left = np.repeat(words.rows[1:], counts) - np.arange(len(least))
     return least, (left >= length) & np.repeat(long, counts)

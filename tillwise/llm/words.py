@@ -142,7 +142,7 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), first
     total = np.zeros(len(h), np.uint64)
     for step in range(length):
-        total[: len(h) - step] += h[step:] * _power(_STEP, "up", length)[step]
+        total[: max(0, len(h) - step)] += h[step:] * _power(_STEP, "up", length)[step]
     at = np.arange(first[-1]) + np.repeat(rows[:-1] - first[:-1], runs)
     out = mix(total[at])
     for row in np.flatnonzero((counts < length) & (counts > 0)):
