@@ -111,6 +111,14 @@ def test_sales_run_stops_at_first_failure(spark, scratch_dir):
     assert report[1].rows is None
 
 
+def test_further_header_columns_reach_the_clean_table(spark, scratch_dir):
+    body = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country,Sales Channel,Year\n1,A,x,1,2021-01-04 10:00:00,2,,UK,web,FY20\n"
+    assert jobs.run_succeeded(jobs.sales_run(spark, _files(spark, [body]), f"{scratch_dir}/s", f"{scratch_dir}/e"))
+    line = jobs.production_tables(spark, f"{scratch_dir}/s")[S.CLEAN_TABLE].first()
+    assert (line["Sales Channel"], line[S.YEAR]) == ("web", 2021)
+    assert extracts.read_extract(spark, f"{scratch_dir}/e/Main Data").first()["Sales Channel"] == "web"
+
+
 def test_rerun_after_stop_equals_clean_run(spark, scratch_dir):
     files = _files(spark, [EDGE_CSV])
     jobs.sales_run(spark, files, f"{scratch_dir}/a", f"{scratch_dir}/ae")

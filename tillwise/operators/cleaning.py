@@ -81,10 +81,14 @@ def line_totals(df: DataFrame, quantity: str = S.QUANTITY, price: str = S.PRICE)
 
 
 def calendar_features(df: DataFrame, column: str = S.INVOICE_DATE, with_date: bool = False) -> DataFrame:
-    """Add Year, Month, Day and DayOfWeek (Monday 0 to Sunday 6) of the invoice time; optionally Date."""
+    """Add Year, Month, Day and DayOfWeek (Monday 0 to Sunday 6) of the invoice time; optionally Date.
+
+    Columns that already have one of these names are replaced.
+    """
     ts = F.col(column)
+    added = {c.lower() for c in (S.YEAR, S.MONTH, S.DAY, S.DAY_OF_WEEK)}
     out = df.select(
-        "*",
+        *[F.col(f"`{c}`") for c in df.columns if c.lower() not in added],
         F.year(ts).alias(S.YEAR),
         F.month(ts).alias(S.MONTH),
         F.dayofmonth(ts).alias(S.DAY),

@@ -70,13 +70,14 @@ def production_tables(spark: SparkSession, store_root: str) -> dict[str, DataFra
 def transform_job(spark: SparkSession, raw: DataFrame, store_root: str, k: int = 1000) -> DataFrame:
     """Raw lines to the clean table, daily and monthly summaries and the top-``k`` pair report.
 
+    Columns beyond the eight known ones stay in the clean table.
     All four change together once the last is written: if a malformed invoice
     time or anything else fails the job, the earlier tables stay.  Returns one row
     per written table with its row count.
     """
     version = new_version()
     write = lambda name, df: write_version(spark, df, PRODUCTION_NAMESPACE, name, store_root, version)
-    clean = write(S.CLEAN_TABLE, cleaning.clean_lines(raw.select(*S.RAW_COLUMNS)))
+    clean = write(S.CLEAN_TABLE, cleaning.clean_lines(raw))
     derived = {
         S.DAILY_TABLE: summaries.daily_sales(clean),
         S.MONTHLY_TABLE: summaries.monthly_sales(clean),
