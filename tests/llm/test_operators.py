@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -272,6 +273,25 @@ def test_personal_data(spark):
     assert found[3].spans == found[5].spans == ""
 
 
+def _found_in(text: str, others: list[str]) -> list[str]:
+    """What the field, learnt from ``others``, finds in a text, as kind and characters."""
+    learnt = [[(m.kind, m.name, personal_data.shape(t[m.start : m.end])) for m in personal_data.mentions(t, personal_data.pattern_spans(t))] for t in others]
+    batch = pa.record_batch({"_text": pa.array([text])})
+    told = next(personal_data._find(personal_data.fit(learnt), ["spans"], iter([batch]))).column(0)[0].as_py()
+    parts = [x.split(":") for x in told.split(",") if x]
+    return [f"{kind} {text[int(a) : int(b)]}" for kind, a, b in parts]
+
+
+# Invented contact data.
+CONTACTS = ["Card 4539 1488 0343 6467, version 2.0", "Card 4539148803436467 of 7 May", "Mail anna7@example.com, page 12", "Call +1 (017) 555-7713, room 31"] * 5
+
+
+def test_a_number_that_the_patterns_miss_is_found_alone():
+    # An invented card number with a mistyped digit.
+    assert _found_in("Paid by 4539148803436468 in May.", CONTACTS) == ["card 4539148803436468"]
+    assert _found_in("Paid by 4539148803436468 in May.", []) == []
+
+
 def test_empty_tables(spark, docs, items, scratch_dir):
     none, no_items = docs.where("false"), items.where("false")
     assert line_dedup.drop_repeated_lines(none).count() == 0

@@ -114,7 +114,7 @@ def fit(documents: list[list[tuple[int, str, list[float]]]]) -> Field:
     size = NOTHING + 1
     kinds = np.array([k for d in documents for k, _, _ in d], int)
     if not len(kinds):
-        return Field(np.zeros((len(shape("")), size)), np.zeros((size, size)), np.zeros((size, size)))
+        return Field(np.eye(len(shape("")), size, NOTHING), np.zeros((size, size)), np.zeros((size, size)))
     x = np.array([s for d in documents for _, _, s in d])
     truth = np.eye(size)[kinds]
     weights = np.zeros((x.shape[1], size))
@@ -211,7 +211,7 @@ def _find(field: Field, names: list[str], batches: Iterator[pa.RecordBatch]) ->
                 counts[row, kind] += 1
             base[row] = everything[row] = _told(spans)
             found = mentions(text, spans)
-            if spans and len(found) > len(spans):
+            if len(found) > len(spans):
                 kinds = settle(field, found, np.array([shape(text[m.start : m.end]) for m in found]))
                 more = [(m.start, int(k), m.end) for m, k in zip(found, kinds) if m.kind == NOTHING != k]
                 everything[row] = _told(sorted(spans + more))
@@ -229,8 +229,7 @@ def find_personal_data(docs: DataFrame, field: Field, keep: list[str] | None = N
     Added: n_email, n_ip, n_card, n_phone (what the patterns found),
     pattern_spans and spans.  Those are texts like ``ip:10:21,phone:40:55`` with
     character positions, the end not included; spans has also what the field
-    added, which happens only in documents where the patterns found something.  Null and
-    empty texts hold nothing.  Columns with the names of the added ones are replaced.
+    added.  Null and empty texts hold nothing.  Columns with the names of the added ones are replaced.
     """
     keep = carried(docs, _ADDED, keep)
     texts = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
