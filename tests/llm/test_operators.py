@@ -292,6 +292,14 @@ def test_a_number_that_the_patterns_miss_is_found_alone():
     assert _found_in("Paid by 4539148803436468 in May.", []) == []
 
 
+def test_the_name_of_an_address_is_found_again():
+    # Invented contact data.
+    text = "Mail john.smith@example.com. John.Smith, or john.smith, not smith, has version 2.0; ask john.smith."
+    expected = ["email john.smith@example.com", "email John.Smith", "email john.smith", "email john.smith"]
+    assert _found_in(text, CONTACTS) == expected
+    assert _found_in("Ask john.smith.", CONTACTS) == []
+
+
 def test_empty_tables(spark, docs, items, scratch_dir):
     none, no_items = docs.where("false"), items.where("false")
     assert line_dedup.drop_repeated_lines(none).count() == 0

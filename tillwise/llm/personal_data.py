@@ -1,7 +1,8 @@
 """Find personal data with patterns and a skip-chain conditional random field.
 
 Patterns find mail addresses, IP addresses, card and phone numbers.  Other
-tokens with digits are mentions too, of unknown kind.  In the field, a mention's
+tokens with digits are mentions too, of unknown kind, and so are words that equal
+the name part of an address in the same text.  In the field, a mention's
 kind depends on its shape, on the mention before it, and on distant mentions of
 the same text: a number that is a phone number once is one wherever it stands in
 the document, and so is the name part of a mail address.  Loopy message passing
@@ -35,6 +36,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z._%+-]*+[0-9][A-Za-z0-9._%+-]*+")
+_WORD = re.compile(r"[A-Za-z0-9._%+-]++")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
 
@@ -77,16 +79,22 @@ class Mention(NamedTuple):
 
 
 def mentions(text: str, found: list[tuple[int, int, int]]) -> list[Mention]:
-    """What the patterns found, and other numbers and tokens with digits beside it, in order."""
+    """What the patterns found, and other numbers, names of found addresses and tokens with digits beside it, in order."""
     out = []
     for start, kind, end in found:
         own = text[start:end]
         out.append(Mention(start, end, kind, own.partition("@")[0].lower() if kind == 0 else _NOT_DIGIT.sub("", own)))
-    for pattern in (_NUMBER, _TOKEN):
+    names = {m.name for m in out if m.kind == 0}
+    for pattern in (_NUMBER, _WORD, _TOKEN) if names else (_NUMBER, _TOKEN):
         taken = sorted(out)
         starts, ends = np.array([m.start for m in taken], int), np.maximum.accumulate(np.array([m.end for m in taken], int))
         for m in pattern.finditer(text):
             start, end = m.start(), m.end() - (len(m[0]) - len(m[0].rstrip("._%+-")))
+            if pattern is _WORD:
+                if m[0].lower() in names:
+                    end = m.end()
+                elif text[start:end].lower() not in names:
+                    continue
             before = int(np.searchsorted(starts, end))  # mentions that begin before this one's end
             if not before or ends[before - 1] <= start:
                 own = text[start:end]
@@ -112,10 +120,12 @@ class Field(NamedTuple):
 def fit(documents: list[list[tuple[int, str, list[float]]]]) -> Field:
     """Learn from documents' mentions (kind, name, shape), with what the patterns found as the truth."""
     size = NOTHING + 1
-    kinds = np.array([k for d in documents for k, _, _ in d], int)
-    if not len(kinds):
+    # What bears the name of something found, but wasn't found itself, says nothing about shapes.
+    told = [{name for kind, name, _ in d if kind != NOTHING} for d in documents]
+    clear = [(kind, s) for d, names in zip(documents, told) for kind, name, s in d if kind != NOTHING or name not in names]
+    if not clear:
         return Field(np.eye(len(shape("")), size, NOTHING), np.zeros((size, size)), np.zeros((size, size)))
-    x = np.array([s for d in documents for _, _, s in d])
+    kinds, x = np.array([k for k, _ in clear], int), np.array([s for _, s in clear])
     truth = np.eye(size)[kinds]
     weights = np.zeros((x.shape[1], size))
     for _ in range(300):
@@ -145,6 +155,10 @@ def settle(field: Field, found: list[Mention], shapes: np.ndarray) -> np.ndarray
     own = shapes @ field.shapes
     own -= own.max(axis=1, keepdims=True)
     known = np.array([m.kind for m in found])
+    addressed = {m.name for m in found if m.kind == 0}
+    # A word hardly ever equals the name of an address in its text by chance, whatever its shape and neighbours.
+    alone = [n for n, m in enumerate(found) if m.kind == NOTHING and m.name in addressed]
+    own[alone] = [0.0, *[-50.0] * (NOTHING - 1), -5.0]
     fixed = np.flatnonzero(known != NOTHING)
     own[fixed] = -50.0
     own[fixed, known[fixed]] = 0.0
