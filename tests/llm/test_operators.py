@@ -105,6 +105,17 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts, monkeypatch, piece)
     assert len({c for _, c in expected.values()}) < len(expected) - 5
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85])
+def test_pairs_at_the_limit_share_a_key(percent):
+    rng, chosen = np.random.default_rng(6), ngram_join.chosen_groups(percent)
+    apart = 0
+    for _ in range(20):
+        one, other = rng.integers(0, 1 << 63, (2, 2000, ngram_join.GROUPS), np.uint64)
+        near = np.where(rng.random(one.shape) < percent / 100, one, other)
+        apart += int((ngram_join._keys(one, chosen) != ngram_join._keys(near, chosen)).all(axis=1).sum())
+    assert apart <= 2
+
+
 def test_count_tree_finds_what_all_pairs_find():
     rng = np.random.default_rng(4)
     points = np.sort(rng.poisson(3, (200, 16)), axis=0)

@@ -9,16 +9,18 @@ that pass the bound are verified on their shingles.
 One tree over a whole corpus would lie in one task and, in so many dimensions,
 prune little.  So documents are first gathered in neighbourhoods: two documents
 meet if the least shingles of some groups agree (several sets of groups are
-tried), and what meets directly or by way of others is one neighbourhood.  At
-a Jaccard similarity of 0.85, a pair fails to meet about once in 10**6; short
-documents meet whenever they are equal in most groups.  Documents with
-the same shingles are joined as one beforehand.
+tried), and what meets directly or by way of others is one neighbourhood.  The
+lower the wanted similarity, the more sets are tried: from 0.5 on, a pair just
+similar enough fails to meet at most six times in 10**6; short documents meet
+whenever they are equal in most groups.  Documents with the same shingles are joined as
+one beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ from tillwise.operators.graph import connected_components
 from tillwise.session import stored
 
 GROUPS = 128
-KEYS, GROUPS_PER_KEY = 40, 6
+#: Keys of a document, groups in a key at most, and how often a pair at the wanted similarity may share no key.
+KEYS, GROUPS_PER_KEY, MISSED = range(40, GROUPS + 1), 6, 6e-6
 LEAF = 32
 #: Documents of a neighbourhood that one task compares with each other; larger ones are cut and their pieces paired.
 PIECE = 1024
@@ -66,18 +69,33 @@ def _sets(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *own]), np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int64)
 
 
-def _describe(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chosen = np.array([np.random.default_rng(i).choice(GROUPS, GROUPS_PER_KEY, replace=False) for i in range(KEYS)])
+def chosen_groups(percent: int) -> np.ndarray:
+    """The groups of each key: as few keys, of as many groups, as let pairs of ``percent`` similarity meet."""
+    share = percent / 100
+    equal = np.array([comb(GROUPS, n) * share**n * (1 - share) ** (GROUPS - n) for n in range(GROUPS + 1)])
+    for size in range(GROUPS_PER_KEY, 0, -1):
+        differs = np.array([1 - comb(n, size) / comb(GROUPS, size) for n in range(GROUPS + 1)])
+        keys = next((k for k in KEYS if equal @ differs**k <= MISSED), None)
+        if keys:
+            break
+    return np.array([np.random.default_rng(i).choice(GROUPS, size, replace=False) for i in range(keys or KEYS[-1])])
+
+
+def _keys(least: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each row's keys, from the least shingles of its groups."""
+    keys = np.zeros((len(least), len(chosen)), np.uint64)
+    for groups in chosen.T:
+        keys = mix(keys + least[:, groups])
+    return mix(keys + np.arange(len(chosen), dtype=np.uint64))
+
+
+def _describe(length: int, chosen: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets, first = _sets(batch, length)
         total = np.concatenate(([_U(0)], np.cumsum(mix(sets), dtype=np.uint64)))
         other = np.concatenate(([_U(0)], np.cumsum(mix(sets ^ _U(0x5851F42D4C957F2D)), dtype=np.uint64)))
-        least = _minima(sets, first)
-        keys = np.zeros((batch.num_rows, KEYS), np.uint64)
-        for n in range(GROUPS_PER_KEY):
-            keys = mix(keys + least[:, chosen[:, n]])
-        keys = mix(keys + np.arange(KEYS, dtype=np.uint64))
-        offsets = pa.array(np.arange(batch.num_rows + 1) * KEYS, pa.int32())
+        keys = _keys(_minima(sets, first), chosen)
+        offsets = pa.array(np.arange(batch.num_rows + 1) * len(chosen), pa.int32())
         yield pa.record_batch(
             {
                 "doc_id": batch.column(batch.schema.get_field_index("doc_id")),
@@ -179,7 +197,7 @@ def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 85) -> Data
     compared pair by pair in tasks of their own: memory stays bounded, while the
     work within one such family grows with the square of its size.
     """
-    described = stored(docs.select("doc_id", "text").mapInArrow(partial(_describe, length), "doc_id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>"))
+    described = stored(docs.select("doc_id", "text").mapInArrow(partial(_describe, length, chosen_groups(percent)), "doc_id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>"))
     filled = described.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "same", "same_too"]
     first = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("_last"), F.count("*").alias("_n"))
