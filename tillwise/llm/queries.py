@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import contamination, language_id, language_model, line_dedup, ngram_join, passage_dedup, personal_data, source_mix, vector_dedup, warc
+from tillwise.llm import (
+    contamination,
+    language_id,
+    language_model,
+    lexical_search,
+    line_dedup,
+    ngram_join,
+    passage_dedup,
+    personal_data,
+    source_mix,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from tillwise.session import new_work_dir, share_package
 
 
@@ -98,3 +111,18 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.train(docs), keep=["doc_id"])
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("pattern_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the documents is held out of training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(_share(4) == 2, F.lit(False)).alias("held_out"))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    index = lexical_search.build_index(_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, _table(spark, data_dir, "benchmark"), k=20)
