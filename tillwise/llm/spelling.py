@@ -47,20 +47,27 @@ def word_counts(docs: DataFrame, min_letters: int = 7, min_count: int = 2) -> Da
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
-def _nodes(spelt: DataFrame) -> DataFrame:
-    """The tries' nodes from half of each word's length on: each with its edges (letter, only).
+def _spelling():
+    """A word as it stands in its trie."""
+    return F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word"))
 
-    ``only`` is the word below the edge where there is just one.  Below an edge
-    with just one word there are no further nodes.
+
+def _nodes(words: DataFrame) -> DataFrame:
+    """The tries' nodes from half of each word's length on: each with its edges (letter, rest).
+
+    ``rest`` is what follows the edge in the only word below it, or null where
+    there are several.  Below an edge with one word there are no further nodes.
     """
+    spelt = words.select("back", "size", _spelling().alias("_whole"))
     depth = F.explode(F.sequence(((F.col("size") - 1) / 2).cast("int"), F.col("size") - 1))
+    cut = F.col("_depth") + 1
     edges = (
-        spelt.select("back", "size", "spelling", "word", depth.alias("_depth"))
-        .groupBy("back", "size", F.substring("spelling", F.lit(1), F.col("_depth") + 1).alias("_path"))
-        .agg(F.count("*").alias("_below"), F.min("word").alias("_word"))
+        spelt.select("*", depth.alias("_depth"))
+        .groupBy("back", "size", F.substring("_whole", F.lit(1), cut).alias("_path"))
+        .agg(F.count("*").alias("_below"), F.min(F.substring("_whole", cut + 1, F.col("size"))).alias("_rest"))
     )
     node = F.substring("_path", F.lit(1), F.length("_path") - 1)
-    edge = F.struct(F.right("_path", F.lit(1)).alias("letter"), F.when(F.col("_below") == 1, F.col("_word")).alias("only"))
+    edge = F.struct(F.right("_path", F.lit(1)).alias("letter"), F.when(F.col("_below") == 1, F.col("_rest")).alias("rest"))
     found = edges.groupBy("back", "size", node.alias("node")).agg(F.collect_list(edge).alias("edges"), F.sum("_below").alias("_below"))
     return found.where((F.col("_below") > 1) | (F.length("node") <= F.col("size") / 2)).drop("_below")
 
@@ -68,20 +75,20 @@ def _nodes(spelt: DataFrame) -> DataFrame:
 def _short_neighbours(words: DataFrame) -> DataFrame:
     """Pairs (word, other) of trie words that differ by one edit; each pair at least once, in either order."""
     turned = words.select("word", F.length("word").alias("size"), F.explode(F.array(F.lit(False), F.lit(True))).alias("back"))
-    spelt = turned.withColumn("spelling", F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")))
-    nodes = stored(_nodes(spelt))
+    nodes = stored(_nodes(turned))
     # The shorter word of a pair looks for the longer one: among words as long as itself, and one letter longer.
-    frontier = spelt.select(
+    half = F.floor(F.col("size") / 2).cast("int")
+    frontier = turned.select(
         "word",
-        "spelling",
         "back",
-        F.floor(F.col("size") / 2).cast("int").alias("position"),
         F.explode(F.array("size", F.col("size") + 1)).alias("size"),
+        F.substring(_spelling(), F.lit(1), half).alias("node"),
+        half.alias("position"),
         F.lit(0).alias("edits"),
-    ).withColumn("node", F.substring("spelling", F.lit(1), F.col("position")))
+    )
     found = []
     while not found or not frontier.isEmpty():
-        letter, following = F.col("edge.letter"), F.substring("spelling", F.col("position") + 1, F.lit(1))
+        letter, following = F.col("edge.letter"), F.substring(_spelling(), F.col("position") + 1, F.lit(1))
         # Over each edge there is at most one way: the letter that follows, or else one before it or in its place.
         to = lambda position, edits: F.struct(position.alias("position"), edits.alias("edits"))
         here, unchanged = F.col("position"), F.col("edits") == 0
@@ -90,15 +97,17 @@ def _short_neighbours(words: DataFrame) -> DataFrame:
             .when(unchanged & (F.col("size") > F.length("word")), to(here, F.lit(1)))
             .when(unchanged & (letter > following), to(here + 1, F.lit(1)))
         )
-        moved = (
+        path = F.concat("node", "edge.letter")
+        only = F.concat(path, "edge.rest")
+        moved = stored(
             frontier.join(nodes, ["back", "size", "node"])
             .withColumn("edge", F.explode("edges"))
             .withColumn("move", move)
             .where("move is not null")
-            .select("word", "spelling", "back", "size", F.concat("node", "edge.letter").alias("node"), "move.*", F.col("edge.only").alias("other"))
+            .withColumn("other", F.when(F.col("back"), F.reverse(only)).otherwise(only))
             .where("other is null or (other != word and levenshtein(word, other, 1) = 1)")
+            .select("word", "back", "size", F.when(F.col("other").isNull(), path).alias("node"), "move.*", "other")
         )
-        moved = stored(moved)
         found.append(moved.where("other is not null").select("word", "other"))
         frontier = moved.where("other is null").drop("other")
     return reduce(DataFrame.union, found)
