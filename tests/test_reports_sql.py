@@ -47,6 +47,9 @@ CASES = {
     "customer_rfm_scores": Q.CUSTOMER_RFM_SCORES_SQL,
     "association_rules": Q.ASSOCIATION_RULES_SQL,
     "redelivered_file_dedup": Q.REDELIVERED_FILE_DEDUP_SQL,
+    "product_catalogue": Q.PRODUCT_CATALOGUE_SQL,
+    "refund_matches": Q.REFUND_MATCHES_SQL,
+    "daily_sales_trend": Q.DAILY_SALES_TREND_SQL,
 }
 
 

@@ -7,7 +7,8 @@ the self-join only sees items that can still qualify.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,31 +57,20 @@ def association_rules(clean: DataFrame, min_support: float = 0.001) -> DataFrame
     )
 
 
-def frequent_itemsets(clean: DataFrame, min_support: float = 0.01, max_size: int | None = None) -> DataFrame:
-    """All code sets held by at least ``min_support`` of invoices (any size), level by level (Apriori).
+def frequent_itemsets(clean: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """All code sets, of any size, held by at least ``min_support`` of the invoices, each with its number of invoices.
 
-    A set of the next level joins two frequent sets of an invoice that differ in
-    their last code only, if those two codes are a frequent pair themselves.  The
-    joined sets are counted before anything is stored; only the frequent ones are
-    written, for the next level.  Sets list codes in binary text order.
+    Found by parallel FP-growth: the invoices are compressed into prefix trees,
+    one family of trees per group of codes, and each family is mined by itself.
+    Sets list codes in binary text order.
     """
-    items = stored(invoice_item_sets(clean).select(S.INVOICE, F.col(S.STOCK_CODE).alias("last")))
-    min_count = min_support * items.select(S.INVOICE).distinct().count()
-    frequent = lambda sets: sets.groupBy("first", "last").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_count)
-    grown = items.select(S.INVOICE, F.array().cast("array<string>").alias("first"), "last")
-    found, pairs, size = [], None, 0
-    while True:
-        level = stored(frequent(grown))
-        found.append(level.select(F.concat("first", F.array("last")).alias("items"), "baskets"))
-        size += 1
-        if level.isEmpty() or size == max_size:
-            break
-        if size == 2:
-            pairs = level.select(F.col("first")[0].alias("_a"), F.col("last").alias("_b"))
-        held = stored(grown.join(level.drop("baskets"), ["first", "last"]))
-        other = held.withColumnRenamed("last", "_next")
-        grown = held.join(other, [S.INVOICE, "first"]).where("last < _next")
-        if pairs is not None:
-            grown = grown.join(pairs, (F.col("last") == F.col("_a")) & (F.col("_next") == F.col("_b")), "left_semi")
-        grown = grown.select(S.INVOICE, F.concat("first", F.array("last")).alias("first"), F.col("_next").alias("last"))
-    return reduce(DataFrame.unionByName, found)
+    from pyspark.ml.fpm import FPGrowth
+
+    baskets = stored(clean.groupBy(S.INVOICE).agg(F.collect_set(S.STOCK_CODE).alias("items")).select("items"))
+    n = baskets.count()
+    if not n:
+        return baskets.select("items", F.lit(0).cast("bigint").alias("baskets"))
+    # The least count in exact arithmetic; half a basket less keeps rounding from raising it.
+    needed = max(1, math.ceil(Decimal(str(min_support)) * n))
+    found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / n).fit(baskets).freqItemsets
+    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))

@@ -59,6 +59,36 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_trend(daily: DataFrame) -> DataFrame:
+    """A gap-free daily line: sales, their mean over this and the six days before, and sales 364 days earlier.
+
+    There is a row for each calendar day from the first to the last of
+    ``daily``, with sales of 0 where it has none.  The mean is null on the first
+    six days, and the comparison (the same weekday a year earlier) where it would lie before
+    the first day.  Each day's sales are passed on to the days that look back on
+    them, so nothing is sorted into one task.
+    """
+    span = daily.agg(F.min(S.DATE).alias("_first"), F.max(S.DATE).alias("_last")).where("_first is not null")
+    calendar = span.select("_first", F.explode(F.sequence("_first", "_last", F.expr("interval 1 day"))).alias(S.DATE))
+    sales = daily.select(S.DATE, "DailySales")
+    week = sales.select(F.explode(F.sequence(S.DATE, F.date_add(S.DATE, 6), F.expr("interval 1 day"))).alias(S.DATE), "DailySales")
+    week = week.groupBy(S.DATE).agg(F.sum("DailySales").alias("_week"))
+    before = sales.select(F.date_add(S.DATE, 364).alias(S.DATE), F.col("DailySales").alias("_before"))
+    day = F.datediff(S.DATE, "_first")
+    or_none = lambda name: F.coalesce(F.col(name), F.lit(0.0))
+    return (
+        calendar.join(sales, S.DATE, "left")
+        .join(week, S.DATE, "left")
+        .join(before, S.DATE, "left")
+        .select(
+            S.DATE,
+            or_none("DailySales").alias("DailySales"),
+            F.when(day >= 6, or_none("_week") / 7).alias("average_7_days"),
+            F.when(day >= 364, or_none("_before")).alias("year_earlier"),
+        )
+    )
+
+
 def sort_by_period(summary: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Summaries in ascending period order, as they are published."""
     if keys is None:

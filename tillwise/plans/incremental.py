@@ -28,6 +28,9 @@ from tillwise.operators.baskets import line_counts
 from tillwise.sources.tables import read_if_present
 
 SUMMARY_COLUMNS = [S.DATE, "DailySales", "DailyQuantity", "DailyOrders"]
+# A batch without a dated line writes no partition, so the stores are read with these schemas.
+_PARTIALS = "Date date, invoice string, sales decimal(38,6), quantity double, source string"
+_SUMMARY = "DailySales double, DailyQuantity double, DailyOrders bigint, Date date"
 
 
 def invoice_day_partials(clean: DataFrame) -> DataFrame:
@@ -58,13 +61,12 @@ def merge_daily(spark: SparkSession, clean: DataFrame, source: str, state_path:
     """
     partials = invoice_day_partials(clean).withColumn("source", F.lit(source)).sortWithinPartitions(S.DATE)
     _overwrite_partitions(partials, state_path, "source")
-    stored = spark.read.parquet(state_path).filter(F.col("source") == source)
-    touched = [r[0] for r in stored.select(S.DATE).distinct().collect()]
+    partials = read_if_present(spark, state_path, _PARTIALS)
+    touched = [r[0] for r in partials.filter(F.col("source") == source).select(S.DATE).distinct().collect()]
     if not touched:
         return []
     day_rows = (
-        spark.read.parquet(state_path)
-        .filter(F.col(S.DATE).isin(touched))
+        partials.filter(F.col(S.DATE).isin(touched))
         .groupBy(S.DATE, S.INVOICE)
         .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
         .groupBy(S.DATE)
@@ -86,7 +88,7 @@ def init_daily_store(spark: SparkSession, clean: DataFrame, store: str) -> DataF
 
 def read_daily_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     """The stored daily summary in its published column order."""
-    return spark.read.parquet(summary_path).select(F.col(S.DATE).cast("date").alias(S.DATE), *SUMMARY_COLUMNS[1:])
+    return read_if_present(spark, summary_path, _SUMMARY).select(*SUMMARY_COLUMNS)
 
 
 _MERGED_FILES = "file_name string, source string"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, cleaning, customers, export, files, graph, itemsets, models, quality, sketches, summaries
+from tillwise.operators import baskets, cleaning, customers, export, files, graph, itemsets, models, products, quality, sketches, summaries
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -237,3 +237,15 @@ def daily_sales_forecast(spark, data_dir):
 
 def basket_completion(spark, data_dir):
     return models.basket_completion(clean(spark, data_dir))
+
+
+def product_catalogue(spark, data_dir):
+    return products.product_catalogue(clean(spark, data_dir))
+
+
+def refund_matches(spark, data_dir):
+    return products.refund_matches(clean(spark, data_dir))
+
+
+def daily_sales_trend(spark, data_dir):
+    return summaries.daily_sales_trend(summaries.daily_sales(clean(spark, data_dir)))

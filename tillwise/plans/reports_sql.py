@@ -320,3 +320,42 @@ SELECT file_name, landed_at, first_value(file_name) OVER w = file_name AS accept
 FROM invoice_files
 WINDOW w AS (PARTITION BY body ORDER BY landed_at, file_name)
 """
+
+PRODUCT_CATALOGUE_SQL = f"""
+WITH {_CLEAN},
+wording AS (SELECT stock_code, description, count(*) AS n FROM clean WHERE description IS NOT NULL GROUP BY ALL),
+usual AS (
+    SELECT stock_code, description, count(*) OVER (PARTITION BY stock_code) AS wordings,
+           row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, description) AS place
+    FROM wording
+),
+sold AS (
+    SELECT stock_code, min(invoice_date) FILTER (NOT Refund) AS first_sold, max(invoice_date) FILTER (NOT Refund) AS last_sold
+    FROM clean GROUP BY stock_code
+)
+SELECT stock_code, description, coalesce(wordings, 0) AS wordings, first_sold, last_sold
+FROM sold LEFT JOIN (SELECT * FROM usual WHERE place = 1) USING (stock_code)
+"""
+
+REFUND_MATCHES_SQL = f"""
+WITH {_CLEAN},
+refund AS (SELECT *, row_number() OVER () AS line FROM clean WHERE Refund),
+pair AS (
+    SELECT r.line, p.invoice, p.invoice_date,
+           row_number() OVER (PARTITION BY r.line ORDER BY p.invoice_date DESC, p.invoice DESC) AS place
+    FROM refund r JOIN clean p
+    ON p.quantity > 0 AND p.customer_id = r.customer_id AND p.stock_code = r.stock_code AND p.invoice_date <= r.invoice_date
+)
+SELECT r.invoice, r.stock_code, r.quantity, r.invoice_date, r.customer_id, p.invoice AS purchase_invoice, p.invoice_date AS purchase_date
+FROM refund r LEFT JOIN pair p ON p.line = r.line AND p.place = 1
+"""
+
+DAILY_SALES_TREND_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+day AS (SELECT CAST(unnest(generate_series(min(Date), max(Date), INTERVAL 1 DAY)) AS DATE) AS Date FROM daily),
+line AS (SELECT Date, coalesce(DailySales, 0) AS DailySales FROM day LEFT JOIN daily USING (Date))
+SELECT Date, DailySales,
+       CASE WHEN row_number() OVER w > 6 THEN avg(DailySales) OVER (ORDER BY Date ROWS 6 PRECEDING) END AS average_7_days,
+       lag(DailySales, 364) OVER w AS year_earlier
+FROM line WINDOW w AS (ORDER BY Date)
+"""

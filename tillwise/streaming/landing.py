@@ -24,6 +24,7 @@ from tillwise.operators.quality import with_rejection_reason
 from tillwise.plans.incremental import merge_daily, read_daily_summary
 from tillwise.session import checkpoint_root
 from tillwise.sources.landed import file_records, header_has_extra_columns, parse_landed_files
+from tillwise.sources.tables import read_if_present
 
 FILES_SCHEMA = "file_name string, landed_at timestamp_ntz, body string"
 
@@ -62,7 +63,8 @@ def stream_ingest_files(files: DataFrame, raw_path: str, checkpoint: str, availa
 
 def read_stream_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table written by :func:`stream_ingest_files` (committed batches only)."""
-    return spark.read.parquet(raw_path)
+    columns = ", ".join(f"{c} string" for c in S.RAW_COLUMNS)
+    return read_if_present(spark, raw_path, f"file_name string, record_no int, {columns}")
 
 
 def landed_clean_lines(files: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def stream_validate_files(files: DataFrame, store: str, checkpoint: str, availab
 
 
 def read_file_report(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/file_report").drop("batch")
+    return read_if_present(spark, f"{store}/file_report", "file_name string, records bigint, clean_rows bigint, rejected bigint, has_extra_columns boolean")
 
 
 def read_summary(spark: SparkSession, store: str) -> DataFrame:
