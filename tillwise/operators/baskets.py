@@ -151,7 +151,12 @@ def fill_missing_text(df: DataFrame, columns: list[str] | None = None) -> DataFr
 
 def product_pair_summary(clean: DataFrame, k: int = 1000) -> DataFrame:
     """The bought-together report: the top ``k`` described pair rows, missing descriptions as ''."""
-    ranked = top_described_pairs(pair_frequencies(clean), product_lookup(clean), k)
+    return pair_report(pair_frequencies(clean), product_lookup(clean), k)
+
+
+def pair_report(pairs: DataFrame, lookup: DataFrame, k: int = 1000) -> DataFrame:
+    """:func:`product_pair_summary` from counted pairs and the products' descriptions."""
+    ranked = top_described_pairs(pairs, lookup, k)
     return fill_missing_text(ranked, ["Product1_Description", "Product2_Description"]).select(*PAIR_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise import schema as S
 from tillwise.operators import cleaning
-from tillwise.plans import jobs
+from tillwise.plans import audit, jobs, refresh
 from tillwise.plans.reports import raw_lines, read_table
 from tillwise.session import new_work_dir
 from tillwise.sources import csv_files, extracts, jdbc, landed, tables
@@ -36,6 +36,19 @@ def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_job(spark, store, out)
 
 
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, out, raw = new_work_dir(spark, "store"), new_work_dir(spark, "extracts"), raw_lines(spark, data_dir)
+    jobs.transform_job(spark, raw, store)
+    jobs.publish_job(spark, store, out)
+    return audit.run_audit(spark, raw, store, out)
+
+
+def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = new_work_dir(spark, "store")
+    jobs.transform_job(spark, raw_lines(spark, data_dir), store)
+    return refresh.refresh_job(spark, read_table(spark, data_dir, "invoice_files"), store)
+
+
 def export_range_scan(spark: SparkSession, data_dir: str, rows: int = 10000, cols: int = 13) -> DataFrame:
     store, out = new_work_dir(spark, "store"), new_work_dir(spark, "extracts")
     jobs.transform_job(spark, raw_lines(spark, data_dir), store)
