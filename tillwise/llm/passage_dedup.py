@@ -10,8 +10,9 @@ that runs over the end of one factor into another isn't missed.
 No task sees the whole reference.  Each phrase has an anchor, the least hash
 among the runs of ten words in it, which is the same wherever the phrase stands.
 Anchors change only every twenty words or so; those that occur in one document
-alone are dropped, and the phrases of the others are dealt out by anchor.  Anchors in
-very many documents are dealt out in parts.
+alone are dropped, and the phrases of the others are dealt out by anchor: each
+anchor's phrases are a reference block of their own.  Anchors in very many
+documents are dealt out in parts.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import carried, schema
-from tillwise.llm.runs import column
+from tillwise.llm.runs import column, runs
 from tillwise.llm.words import Words, shingles, slices, split_words
 from tillwise.session import stored
 
 #: Documents whose phrases around one anchor may go to one task.
-PART = 500
+PART = 5000
 _U = np.uint64
 _NONE = np.iinfo(np.uint64).max
 
@@ -102,66 +103,38 @@ def _list_phrases(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-class Reference:
-    """The phrases of the documents so far and the first document of each, in sorted blocks."""
-
-    def __init__(self) -> None:
-        self.blocks: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def first(self, phrases: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Each phrase's first document, where ``docs`` are those it stands in now."""
-        out = docs.copy()
-        for known, owner in self.blocks:
-            at = np.minimum(np.searchsorted(known, phrases), len(known) - 1)
-            out = np.where(known[at] == phrases, np.minimum(out, owner[at]), out)
-        return out
-
-    def add(self, phrases: np.ndarray, docs: np.ndarray) -> None:
-        """Index more phrases; blocks of like size are merged, so there are only a few."""
-        while True:
-            order = np.lexsort((docs, phrases))
-            phrases, docs = phrases[order], docs[order]
-            new = np.ones(len(phrases), bool)
-            new[1:] = phrases[1:] != phrases[:-1]
-            phrases, docs = phrases[new], docs[new]
-            if not self.blocks or len(self.blocks[-1][0]) > 2 * len(phrases):
-                break
-            known, owner = self.blocks.pop()
-            phrases, docs = np.concatenate((known, phrases)), np.concatenate((owner, docs))
-        if len(phrases):
-            self.blocks.append((phrases, docs))
-
-
 def _factors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parse documents, which come in order of doc_id, against all before them: (doc_id, begin, end) in words."""
-    reference = Reference()
-    for batch in batches:
-        phrases, starts = batch.column(3), batch.column(2)
+    """Parse the documents of each cell against all before them: a row for each with factors, (doc_id, begins, ends) in words."""
+    for cell in runs(batches, "cell"):
+        phrases, starts = (cell.column(name).combine_chunks() for name in ("phrases", "starts"))
         sizes = np.diff(phrases.offsets.to_numpy())
-        docs = np.repeat(column(batch, "doc_id"), sizes)
-        phrase, start = phrases.flatten().to_numpy().view(np.uint64), starts.flatten().to_numpy()
-        reference.add(phrase, docs)
-        copied = reference.first(phrase, docs) < docs
-        docs, start = docs[copied], start[copied]
-        new = np.ones(len(docs), bool)
-        new[1:] = (docs[1:] != docs[:-1]) | (start[1:] != start[:-1] + 1)
-        begin = np.flatnonzero(new)
-        last = np.append(begin[1:], len(docs)) - 1 if len(docs) else begin
-        yield pa.record_batch({"doc_id": pa.array(docs[begin], pa.int64()), "begin": pa.array(start[begin], pa.int32()), "end": pa.array(start[last] + length, pa.int32())})
+        phrase, start = phrases.flatten().to_numpy(), starts.flatten().to_numpy()
+        row, docs = np.repeat(np.arange(len(sizes)), sizes), np.repeat(column(cell, "doc_id"), sizes)
+        # The reference: each phrase and the first document that holds it.
+        order = np.lexsort((docs, phrase))
+        new = np.append(True, phrase[order][1:] != phrase[order][:-1])
+        first = np.empty_like(docs)
+        first[order] = docs[order][new][np.cumsum(new) - 1]
+        row, start = row[first < docs], start[first < docs]
+        if not len(row):
+            continue
+        begin = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)))
+        last = np.append(begin[1:], len(row)) - 1
+        found, at = np.unique(row[begin], return_index=True)
+        offsets = pa.array(np.append(at, len(begin)), pa.int32())
+        spans = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (start[begin], start[last] + length)]
+        yield pa.record_batch({"doc_id": pa.array(column(cell, "doc_id")[found], pa.int64()), "begins": spans[0], "ends": spans[1]})
 
 
 def _cut(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         own = dict(zip(batch.schema.names, batch.columns))
         texts, n_words, n_removed = [], [], []
-        for text, spans in zip(own["text"].to_pylist(), own["_spans"].to_pylist()):
+        for text, begins, ends in zip(own["text"].to_pylist(), own["_begins"], own["_ends"]):
             words = (text or "").encode().split()
             n_words.append(len(words))
-            if spans:
-                gone = np.zeros(len(words) + 1, np.int32)
-                for span in spans:
-                    gone[span["begin"]] += 1
-                    gone[span["end"]] -= 1
+            if begins.is_valid:
+                gone = np.bincount(begins.values, minlength=len(words) + 1) - np.bincount(ends.values, minlength=len(words) + 1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(gone[:-1]) == 0)]
             n_removed.append(n_words[-1] - len(words))
             texts.append(None if text is None else b" ".join(words))
@@ -192,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     phrases = texts.join(wanted, "doc_id").select("doc_id", "text", "_shared.anchor", "_shared.part").mapInArrow(
         partial(_list_phrases, length), "cell bigint, doc_id bigint, starts array<int>, phrases array<bigint>"
     )
-    factors = phrases.repartition("cell").sortWithinPartitions("doc_id").mapInArrow(partial(_factors, length), "doc_id bigint, begin int, end int")
-    spans = factors.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    factors = phrases.repartition("cell").sortWithinPartitions("cell").mapInArrow(partial(_factors, length), "doc_id bigint, begins array<int>, ends array<int>")
+    spans = factors.groupBy("doc_id").agg(F.flatten(F.collect_list("begins")).alias("_begins"), F.flatten(F.collect_list("ends")).alias("_ends"))
     told = known.join(spans, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     return told.mapInArrow(partial(_cut, [*keep, *added]), schema(told, keep, added))
