@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -284,6 +285,20 @@ def test_personal_data(spark):
     assert found[3].spans == found[5].spans == ""
 
 
+def test_numbers_of_thousands_of_digits(spark):
+    # An invented address with very many leading zeros, and one part that is far too large.
+    text = "0" * 5000 + "10.0.0.1 and " + "9" * 5000 + ".1.1.1"
+    assert [(kind, end) for _, kind, end in personal_data.pattern_spans(text) if kind == 1] == [(1, 5008)]
+
+
+def test_texts_of_very_many_lines(spark):
+    texts = {i: "\n".join(f"line number {j * i}" for j in range(100_000)) for i in (1, 2)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    start = time.monotonic()
+    found = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert found == {1: 0, 2: 50_000} and time.monotonic() - start < 60
+
+
 def _found_in(text: str, others: list[str]) -> list[str]:
     """What the field, learnt from ``others``, finds in a text, as kind and characters."""
     learnt = [[(m.kind, m.name, personal_data.shape(t[m.start : m.end])) for m in personal_data.mentions(t, personal_data.pattern_spans(t))] for t in others]
@@ -320,6 +335,9 @@ def test_empty_tables(spark, docs, items, scratch_dir):
     assert contamination.mark_benchmark_text(docs, no_items).where("n_hit > 0").count() == 0
     assert source_mix.mix_sources(none, source_mix.cycled_weights(none)).count() == 0
     assert language_model.score_texts(none, docs.doc_id > 0).count() == 0
+    untaught = language_id.train(none)
+    assert language_id.identify(none, untaught).count() == 0
+    assert {(r.lang_pred, r.score, r.rejected) for r in language_id.identify(docs, untaught).collect()} == {("und", 0.0, True)}
     assert personal_data.find_personal_data(none, personal_data.train(none)).count() == 0
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch_dir}/none")

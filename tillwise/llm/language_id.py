@@ -77,15 +77,16 @@ def train(labelled: DataFrame, per_language: int = 600, width: int = 16, epochs:
     teach nothing.  The documents are drawn by a hash of doc_id.  A fifth of
     them is kept aside to fit the temperature and the rejection limit: the
     limit lies below the confidence of all but one in a thousand of those.
+    Without any labelled row, every text is undetermined and rejected.
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
-        raise ValueError("no document has a language to learn from")
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000))
+        return Model([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 2.0)
+    drawn = F.xxhash64(F.lit(seed), "doc_id") / F.lit(2.0**64) + 0.5
     few = F.lit(False)
     for lang, n in sizes.items():
-        few = few | ((F.col("lang") == lang) & (drawn < int(1_000_000 * min(1.0, per_language / n))))
+        few = few | ((F.col("lang") == lang) & (drawn < per_language / n))
     rows = labelled.where(few).select("text", "lang").mapInArrow(_histograms, "lang string, buckets array<int>, shares array<float>").toArrow()
     languages = sorted(sizes)
     target = np.array([languages.index(x) for x in rows.column("lang").to_pylist()], np.int64)
@@ -123,7 +124,7 @@ def train(labelled: DataFrame, per_language: int = 600, width: int = 16, epochs:
     loss = {t: -np.log(_softmax(raw / t)[np.arange(len(aside)), target[aside]] + 1e-12).mean() for t in (0.25, 0.5, 1.0, 1.5, 2.0, 3.0, 5.0)}
     temperature = min(loss, key=loss.get)
     sure = _softmax(raw / temperature).max(axis=1)
-    return Model(languages, scores, bias, temperature, float(min(np.quantile(sure, 0.001), 1.5 / max(2, len(languages)))))
+    return Model(languages, scores, bias, temperature, float(np.quantile(sure, 0.001)))
 
 
 def _predict(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +139,7 @@ def _predict(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 total[:, i] += running[at[1:]] - running[at[:-1]]
         sure = _softmax((total / np.maximum(count, 1)[:, None] + model.bias) / model.temperature)
         best = sure.argmax(axis=1)
-        known = batch.column(batch.schema.get_field_index("_letters")).to_numpy(zero_copy_only=False).astype(bool)
+        known = batch.column(batch.schema.get_field_index("_letters")).to_numpy(zero_copy_only=False).astype(bool) & (model.reject_below <= 1)
         lang = np.where(known, np.array(model.languages, object)[best], UNDETERMINED)
         score = np.where(known, sure[np.arange(len(best)), best], 0.0)
         keep = [n for n in batch.schema.names if n not in ("_text", "_letters")]

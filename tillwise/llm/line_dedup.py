@@ -45,8 +45,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     doc_id are one document, told apart by ``text_hash``.
     """
     key = F.btrim(F.col("_line"), F.lit(BLANKS))
+    # The text is hashed before it is split, once and not for each line.
+    texts = docs.select("doc_id", F.xxhash64(_text(docs)).alias("text_hash"), ascii_lower(_text(docs)).alias("_lower"))
     lines = stored(
-        docs.select("doc_id", F.xxhash64(_text(docs)).alias("text_hash"), F.posexplode(F.split(ascii_lower(_text(docs)), "\n")).alias("_pos", "_line"))
+        texts.select("doc_id", "text_hash", F.posexplode(F.split("_lower", "\n")).alias("_pos", "_line"))
         .where(F.length(key) >= min_chars)
         .select("doc_id", "text_hash", "_pos", F.xxhash64(key).alias("_h1"), F.hash(key).alias("_h2"))
     )

@@ -62,7 +62,7 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of what the patterns find, in order."""
     spans = [(a, 0, b) for a, b in _addresses(text)]
-    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for kind, pattern, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for m in pattern.finditer(text):
             digits = _NOT_DIGIT.sub("", m[0])
@@ -208,9 +208,8 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, documents: int = 4000, seed: int = 23) -> Field:
-    """Fit the field on at most about ``documents`` documents, drawn by a hash of their text."""
-    share = min(1.0, documents / max(1, docs.count()))
-    drawn = docs.select("text").where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(1_000_000 * share))
+    """Fit the field on at most about ``documents`` documents, drawn by a hash of doc_id."""
+    drawn = docs.where(F.xxhash64(F.lit(seed), "doc_id") / F.lit(2.0**64) + 0.5 < documents / max(1, docs.count())).select("text")
     rows = drawn.mapInArrow(_sample, "mentions array<struct<kind:int,name:string,shape:array<double>>>").toLocalIterator()
     return fit([[(m.kind, m.name, m.shape) for m in row.mentions] for row in rows])
 
