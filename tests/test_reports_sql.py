@@ -50,6 +50,8 @@ CASES = {
     "product_catalogue": Q.PRODUCT_CATALOGUE_SQL,
     "refund_matches": Q.REFUND_MATCHES_SQL,
     "daily_sales_trend": Q.DAILY_SALES_TREND_SQL,
+    "suspect_lines": Q.SUSPECT_LINES_SQL,
+    "sales_change_drivers": Q.SALES_CHANGE_DRIVERS_SQL,
 }
 
 

@@ -88,3 +88,23 @@ def duplicate_lines_report(raw: DataFrame) -> DataFrame:
     """Distinct raw rows occurring more than once (null equals null, exact text), with their copy count."""
     cols = raw.columns
     return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
+def suspect_lines(clean: DataFrame, quantity_factor: float = 100.0, price_factor: float = 10.0) -> DataFrame:
+    """Clean lines whose quantity or price is far from the product's usual, which are likely typing errors.
+
+    Usual are the exact medians over the product's purchases (quantity above 0).
+    A quantity is suspect at more than ``quantity_factor`` times the usual, of
+    either sign; a price at more than ``price_factor`` times the usual or less
+    than that part of it.  ``reason`` is quantity, price or both.  A product that was
+    never bought has no suspect lines.  The medians count equal values, so a best-seller's lines
+    are combined before they are shuffled.
+    """
+    bought = clean.where(F.col(S.QUANTITY) > 0).groupBy(S.STOCK_CODE)
+    usual = bought.agg(F.percentile(S.QUANTITY, 0.5).alias("usual_quantity"), F.percentile(S.PRICE, 0.5).alias("usual_price"))
+    odd_quantity = F.coalesce(F.abs(S.QUANTITY) > quantity_factor * F.col("usual_quantity"), F.lit(False))
+    odd_price = (F.col(S.PRICE) > price_factor * F.col("usual_price")) | (F.col(S.PRICE) * price_factor < F.col("usual_price"))
+    reason = F.when(odd_quantity & odd_price, "both").when(odd_quantity, "quantity").when(odd_price, "price")
+    lines = clean.select(S.INVOICE, S.STOCK_CODE, S.INVOICE_DATE, S.QUANTITY, S.PRICE, S.CUSTOMER_ID, S.TOTAL_AMOUNT)
+    told = lines.join(usual, S.STOCK_CODE).withColumn("reason", reason).where("reason is not null")
+    return told.select(*lines.columns, "usual_quantity", "usual_price", "reason")

@@ -13,7 +13,7 @@ data is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
@@ -89,6 +89,46 @@ def daily_sales_trend(daily: DataFrame) -> DataFrame:
     )
 
 
+def sales_change_drivers(clean: DataFrame) -> DataFrame:
+    """Why net sales changed from each month with sales to the next: volume, prices, new and dropped products, refunds.
+
+    For products bought in both months, the change in quantity at the earlier
+    average price is the volume effect, and the rest the price effect.  The five
+    effects add up to the change.  The months are put in order in one task; there are
+    no more of them than the calendar has.
+    """
+    period = [S.YEAR, S.MONTH]
+    amount = F.col(S.TOTAL_AMOUNT).cast("decimal(28,6)")
+    dated = _dated(clean).select(*period, S.STOCK_CODE, S.QUANTITY, amount.alias("_amount"), S.REFUND)
+    in_order = Window.orderBy(*period)
+    totals = dated.groupBy(*period).agg(F.coalesce(F.sum("_amount"), F.lit(0)).alias("_sales"), F.coalesce(F.sum(F.when(F.col(S.REFUND), F.col("_amount"))), F.lit(0)).alias("_refunds"))
+    months = totals.select("*", *(F.lag(c).over(in_order).alias(f"{c}_before") for c in ("_sales", "_refunds")), *(F.lead(c).over(in_order).alias(f"_next_{c}") for c in period))
+
+    bought = dated.where(F.col(S.QUANTITY) > 0).groupBy(*period, S.STOCK_CODE).agg(F.sum(S.QUANTITY).alias("q"), F.sum("_amount").cast("double").alias("s"))
+    # Each month's products stand beside those of the next month; sums over the two rows of a product join them.
+    following = bought.join(months.select(*period, "_next_Year", "_next_Month"), period).where("_next_Year is not null")
+    nothing = F.lit(None).cast("double")
+    both = bought.select(*period, S.STOCK_CODE, F.col("q").alias("q1"), F.col("s").alias("s1"), nothing.alias("q0"), nothing.alias("s0")).union(
+        following.select("_next_Year", "_next_Month", S.STOCK_CODE, nothing, nothing, "q", "s")
+    )
+    products = both.groupBy(*period, S.STOCK_CODE).agg(*(F.max(c).alias(c) for c in ("q1", "s1", "q0", "s0")))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    effects = products.groupBy(*period).agg(
+        total(F.expr("(q1 - q0) * s0 / q0")).alias("volume_effect"),
+        total(F.expr("s1 - q1 * s0 / q0")).alias("price_effect"),
+        total(F.expr("if(q0 is null, s1, null)")).alias("new_products"),
+        total(F.expr("if(q1 is null, -s0, null)")).alias("dropped_products"),
+    )
+    number = lambda value: F.coalesce(value.cast("double"), F.lit(0.0))
+    return months.where("_sales_before is not null").join(effects, period, "left").select(
+        *period,
+        number(F.col("_sales")).alias("sales"),
+        number(F.col("_sales_before")).alias("sales_before"),
+        *(number(F.col(c)).alias(c) for c in ("volume_effect", "price_effect", "new_products", "dropped_products")),
+        number(F.col("_refunds") - F.col("_refunds_before")).alias("refunds_effect"),
+    )
+
+
 def sort_by_period(summary: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Summaries in ascending period order, as they are published."""
     if keys is None:

@@ -249,3 +249,11 @@ def refund_matches(spark, data_dir):
 
 def daily_sales_trend(spark, data_dir):
     return summaries.daily_sales_trend(summaries.daily_sales(clean(spark, data_dir)))
+
+
+def suspect_lines(spark, data_dir):
+    return quality.suspect_lines(clean(spark, data_dir))
+
+
+def sales_change_drivers(spark, data_dir):
+    return summaries.sales_change_drivers(clean(spark, data_dir))

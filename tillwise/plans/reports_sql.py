@@ -359,3 +359,38 @@ SELECT Date, DailySales,
        lag(DailySales, 364) OVER w AS year_earlier
 FROM line WINDOW w AS (ORDER BY Date)
 """
+
+SUSPECT_LINES_SQL = f"""
+WITH {_CLEAN},
+usual AS (SELECT stock_code, median(quantity) AS usual_quantity, median(price) AS usual_price FROM clean WHERE quantity > 0 GROUP BY stock_code),
+judged AS (
+    SELECT invoice, stock_code, invoice_date, quantity, price, customer_id, TotalAmount, usual_quantity, usual_price,
+           coalesce(abs(quantity) > 100 * usual_quantity, false) AS q, price > 10 * usual_price OR price * 10 < usual_price AS p
+    FROM clean JOIN usual USING (stock_code)
+)
+SELECT * EXCLUDE (q, p), CASE WHEN q AND p THEN 'both' WHEN q THEN 'quantity' ELSE 'price' END AS reason FROM judged WHERE q OR p
+"""
+
+SALES_CHANGE_DRIVERS_SQL = f"""
+WITH {_CLEAN},
+dated AS (SELECT * FROM clean WHERE invoice_date IS NOT NULL),
+month AS (
+    SELECT Year, Month, row_number() OVER (ORDER BY Year, Month) AS i, coalesce(sum(TotalAmount), 0) AS sales,
+           coalesce(sum(TotalAmount) FILTER (Refund), 0) AS refunds
+    FROM dated GROUP BY Year, Month
+),
+product AS (
+    SELECT i, stock_code, sum(quantity) AS q, sum(TotalAmount) AS s FROM dated JOIN month USING (Year, Month) WHERE quantity > 0 GROUP BY ALL
+),
+pair AS (
+    SELECT coalesce(a.i, b.i + 1) AS i, a.q AS q1, a.s AS s1, b.q AS q0, b.s AS s0
+    FROM product a FULL JOIN product b ON a.i = b.i + 1 AND a.stock_code = b.stock_code
+),
+effect AS (
+    SELECT i, sum((q1 - q0) * s0 / q0) AS v, sum(s1 - q1 * s0 / q0) AS p, sum(s1) FILTER (q0 IS NULL) AS n, -sum(s0) FILTER (q1 IS NULL) AS d
+    FROM pair GROUP BY i
+)
+SELECT m.Year, m.Month, m.sales, b.sales AS sales_before, coalesce(v, 0) AS volume_effect, coalesce(p, 0) AS price_effect,
+       coalesce(n, 0) AS new_products, coalesce(d, 0) AS dropped_products, m.refunds - b.refunds AS refunds_effect
+FROM month m JOIN month b ON b.i = m.i - 1 LEFT JOIN effect e ON e.i = m.i
+"""

@@ -23,7 +23,7 @@ from tillwise.operators.cleaning import clean_lines, normalize_missing
 from tillwise.operators.quality import with_rejection_reason
 from tillwise.plans.incremental import merge_daily, read_daily_summary
 from tillwise.session import checkpoint_root
-from tillwise.sources.landed import file_records, header_has_extra_columns, parse_landed_files
+from tillwise.sources.landed import extra_columns, file_records, header_has_extra_columns, parse_landed_files
 from tillwise.sources.tables import read_if_present
 
 FILES_SCHEMA = "file_name string, landed_at timestamp_ntz, body string"
@@ -67,6 +67,41 @@ def read_stream_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     return read_if_present(spark, raw_path, f"file_name string, record_no int, {columns}")
 
 
+_LOADED = "file_name string, landed_at timestamp_ntz, digest string, loaded boolean, batch bigint"
+
+
+def stream_load_once(files: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Continuously load landed files into a raw table, each content once, however late a copy arrives.
+
+    ``<store>/loads`` records every file by a digest of its content: loaded, or
+    skipped as a copy.  A batch is held against the records of earlier batches only
+    and overwrites its own, so a batch repeated after a stop gives the same.  All
+    header columns are kept.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = read_if_present(spark, f"{store}/loads", _LOADED).where(F.col("loaded") & (F.col("batch") < batch_id)).select("digest")
+        keyed = batch.withColumn("digest", F.concat(F.sha2("body", 256), F.lit("-"), F.octet_length("body")))
+        first = keyed.groupBy("digest").agg(F.min(F.struct("landed_at", "file_name")).alias("_first")).join(earlier, "digest", "left_anti")
+        told = keyed.join(first, "digest", "left").withColumn("loaded", F.struct("landed_at", "file_name").eqNullSafe(F.col("_first")))
+        new = told.where("loaded").select("file_name", "landed_at", "body")
+        more = extra_columns(new)
+        raw = normalize_missing(parse_landed_files(new, extra=more).select(*S.RAW_COLUMNS, *(f"`{c}`" for c in more)))
+        for name, df in (("raw", raw), ("loads", told.select("file_name", "landed_at", "digest", "loaded"))):
+            writer = df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("batch").parquet(f"{store}/{name}")
+
+    return _start(files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), available_now)
+
+
+def read_loaded_once(spark: SparkSession, store: str) -> DataFrame:
+    """The raw table kept by :func:`stream_load_once`; columns that a file lacks are null."""
+    if read_if_present(spark, f"{store}/loads", _LOADED).where("loaded").isEmpty():
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in S.RAW_COLUMNS))
+    return spark.read.option("mergeSchema", "true").parquet(f"{store}/raw").drop("batch")
+
+
 def landed_clean_lines(files: DataFrame) -> DataFrame:
     """Clean lines of a batch of landed files, keeping file name and landing time."""
     raw = parse_landed_files(files).select("file_name", "landed_at", *S.RAW_COLUMNS)
