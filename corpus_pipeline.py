@@ -14,24 +14,38 @@ from tillwise.llm import contamination, language_id, line_dedup, ngram_join, sou
 from tillwise.session import new_work_dir, share_package
 
 
-def _as_documents(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with n_chars counted anew."""
-    if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+#: Columns that the stages read; all others are only passed on.
+_READ = ("doc_id", "text", "lang", "source")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage reads in one struct, so that none is taken for a stage's own, whatever its name."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c.lower() not in _READ]
+    return docs.select(*(c for c in docs.columns if c.lower() in _READ), F.struct(F.lit(True).alias("packed"), *others).alias("others"))
+
+
+def _unpacked(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """A stage's result with the columns of ``docs``; n_chars is counted anew."""
+    columns = []
+    for i, field in enumerate(docs.schema):
+        if field.name == "n_chars":
+            columns.append(F.length("text").cast(field.dataType).alias(field.name))
+        else:
+            columns.append((F.col(field.name) if field.name.lower() in _READ else F.col(f"others.c{i}")).alias(field.name))
+    return result.select(*columns)
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; null texts, texts without letters and doubtful ones go."""
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language_id.identify(docs, language_id.train(docs)).where("not rejected").select(*docs.columns)
+    return _unpacked(language_id.identify(_packed(docs), language_id.train(docs)).where("not rejected"), docs)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that an earlier document holds are taken out; documents that consist of nothing else go."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    return _as_documents(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs)
+    kept = line_dedup.drop_repeated_lines(_packed(docs))
+    return _unpacked(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +56,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Benchmark passages are cut out; documents that are benchmark text for more than half go."""
-    marked = contamination.mark_benchmark_text(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), remove=True)
-    return _as_documents(marked.where("2 * n_hit <= n_words"), docs)
+    marked = contamination.mark_benchmark_text(_packed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), remove=True)
+    return _unpacked(marked.where("2 * n_hit <= n_words"), docs)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
