@@ -345,6 +345,8 @@ def test_empty_tables(spark, docs, items, scratch_dir):
 
 
 def test_pipeline(spark, docs, items, texts, scratch_dir):
+    # Columns with the names of the stages' own results, and others that no stage knows.
+    docs = docs.selectExpr("*", "doc_id * 2 as score", "'yes' as rejected", "doc_id as N_hit", "doc_id as `_x`", "doc_id as `a b`")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     items.write.parquet(f"{scratch_dir}/benchmark.parquet")
     seen, given = [], spark.read.parquet(f"{scratch_dir}/documents.parquet")
@@ -354,6 +356,8 @@ def test_pipeline(spark, docs, items, texts, scratch_dir):
             assert result.columns == docs.columns
         result.write.parquet(f"{scratch_dir}/{number}")
         given = spark.read.parquet(f"{scratch_dir}/{number}")
+        if number < 4:
+            assert given.where("score != doc_id * 2 or rejected != 'yes' or n_hit != doc_id or `_x` != doc_id or `a b` != doc_id").isEmpty()
         seen.append({r.doc_id: r.text for r in given.select("doc_id", "text").collect()})
     assert set(seen[0]) == set(texts) - {1, 2, 3}
     assert seen[1][8] == "short\n" + texts[8].split("\n")[3]
