@@ -99,6 +99,67 @@ def test_many_parts_become_one(spark, built, monkeypatch):
     assert _rows(spark, store) == expected
 
 
+@pytest.fixture()
+def without_a(spark, scratch_dir):
+    """A store with all files loaded, and what a full build without the content of a.csv gives."""
+    raw = raw_from_csv(spark, scratch_dir, EDGE_CSV)
+    store, whole = f"{scratch_dir}/store", f"{scratch_dir}/rest"
+    jobs.transform_job(spark, raw, store)
+    refresh.refresh_job(spark, _files(spark, "a.csv"), store)
+    refresh.refresh_job(spark, _files(spark, "a_resent.csv"), store)
+    refresh.refresh_job(spark, _files(spark, "b.csv", "empty.csv"), store)
+    jobs.transform_job(spark, raw.unionByName(jobs.landed_raw_lines(_files(spark, "b.csv", "empty.csv"))), whole)
+    return store, _rows(spark, whole)
+
+
+def test_withdrawn_files_leave_no_trace(spark, without_a):
+    store, expected = without_a
+    full = _rows(spark, store)
+    refresh.withdraw_files_job(spark, _files(spark, "a.csv"), store)
+    assert _rows(spark, store) == full  # the copy stays
+    for _ in range(2):
+        refresh.withdraw_files_job(spark, _files(spark, "a.csv", "a_resent.csv"), store)
+        assert _rows(spark, store) == expected
+    refresh.refresh_job(spark, _files(spark, "a.csv"), store)
+    assert _rows(spark, store) == full
+
+
+def test_withdrawing_all_files_restores_the_first_build(spark, built, scratch_dir):
+    store, _ = built
+    first = _rows(spark, store)
+    refresh.withdraw_files_job(spark, _files(spark, *BODIES), store)
+    assert _rows(spark, store) == first
+    refresh.refresh_job(spark, _files(spark, *BODIES), store)
+    copy = _files(spark, "b_copy.csv", bodies={"b_copy.csv": BODIES["b.csv"]})
+    refresh.refresh_job(spark, copy, store)
+    refresh.withdraw_files_job(spark, _files(spark, *BODIES), store)
+    rejected = lambda: [(r.file_name, r.reason) for r in tables.table_scan(spark, "production", refresh.REJECTED, store).collect()]
+    assert rejected() == [("b_copy.csv", "missing_invoice")]
+    refresh.withdraw_files_job(spark, copy, store)
+    assert _rows(spark, store) == first and rejected() == []
+
+
+def test_a_stopped_withdrawal_changes_nothing(spark, without_a, monkeypatch):
+    store, expected = without_a
+    before, write, writes = _rows(spark, store), refresh.write_version, []
+
+    def stopping(*args):
+        writes.append(args)
+        if len(writes) == stop:
+            raise KeyboardInterrupt
+        return write(*args)
+
+    monkeypatch.setattr(refresh, "write_version", stopping)
+    for stop in (3, 6, 11):
+        writes.clear()
+        with pytest.raises(KeyboardInterrupt):
+            refresh.withdraw_files_job(spark, _files(spark, "a.csv", "a_resent.csv"), store)
+        assert _rows(spark, store) == before
+    monkeypatch.setattr(refresh, "write_version", write)
+    refresh.withdraw_files_job(spark, _files(spark, "a.csv", "a_resent.csv"), store)
+    assert _rows(spark, store) == expected
+
+
 def test_audit_finds_a_damaged_table(spark, scratch_dir):
     raw, store, out = raw_from_csv(spark, scratch_dir, EDGE_CSV), f"{scratch_dir}/store", f"{scratch_dir}/out"
     jobs.transform_job(spark, raw, store)

@@ -11,6 +11,9 @@ New lines are added to the clean table as a further part.  Days and months are
 summed again only where new lines fall; pair frequencies change by what the
 touched invoices gain.  A file counts as loaded by its content, so a copy is
 skipped whenever and under whatever name it lands.
+
+Files delivered by mistake can be withdrawn again.  The ledger tells which part
+of the clean table holds a file's lines, so only such parts are written anew.
 """
 
 from __future__ import annotations
@@ -22,7 +25,16 @@ from tillwise import schema as S
 from tillwise.operators import baskets, cleaning, quality, summaries
 from tillwise.plans.incremental import pair_delta
 from tillwise.sources.landed import parse_landed_files
-from tillwise.sources.tables import append_part, new_version, same_entry, switch_tables, table_scan, write_version
+from tillwise.sources.tables import (
+    append_part,
+    current_versions,
+    new_version,
+    read_parts,
+    same_entry,
+    switch_tables,
+    table_scan,
+    write_version,
+)
 
 PRODUCTION = "production"
 LEDGER, PAIR_COUNTS, NAMES, REJECTED = "loaded_files", "pair_frequencies", "product_descriptions", "rejected_records"
@@ -31,7 +43,7 @@ STATE = [LEDGER, PAIR_COUNTS, NAMES, REJECTED]
 #: What each table's total adds up.
 TOTALS = {S.CLEAN_TABLE: S.TOTAL_AMOUNT, S.DAILY_TABLE: "DailySales", S.MONTHLY_TABLE: "MonthlySales", S.PAIRS_TABLE: "Frequency"}
 
-_LEDGER = "file_name string, landed_at timestamp_ntz, digest string, loaded boolean"
+_LEDGER = "file_name string, landed_at timestamp_ntz, digest string, loaded boolean, part string"
 
 
 def table_totals(spark: SparkSession, store_root: str) -> DataFrame:
@@ -78,6 +90,12 @@ def _updated(old: DataFrame, clean: DataFrame, new: DataFrame, keys: list[str],
     return old.join(touched, keys, "left_anti").unionByName(summary(clean.join(touched, keys, "left_semi")))
 
 
+def _switch_some(spark: SparkSession, store_root: str, changed: dict[str, str]) -> None:
+    """Switch the ``changed`` tables, and name the others again as they are: all stay in one entry of the log."""
+    names = [*S.PRODUCTION_TABLES, *STATE]
+    switch_tables(spark, PRODUCTION, names, store_root, "", current_versions(spark, PRODUCTION, names, store_root) | changed)
+
+
 def refresh_job(spark: SparkSession, files: DataFrame, store_root: str, k: int = 1000) -> DataFrame:
     """Add the landed ``files`` (file_name, landed_at, body) to the four production tables.
 
@@ -94,10 +112,13 @@ def refresh_job(spark: SparkSession, files: DataFrame, store_root: str, k: int =
     current = same_entry(spark, PRODUCTION, [S.CLEAN_TABLE, *STATE], store_root)
     state = {name: scan(name) for name in STATE} if current else {name: write(f"{name}_start", df) for name, df in _start_state(spark, store_root).items()}
 
-    arrivals = write(LEDGER, state[LEDGER].unionByName(_arrivals(files, state[LEDGER])))
+    landed = _arrivals(files, state[LEDGER]).withColumn("part", F.lit(version))
+    arrivals = write(LEDGER, state[LEDGER].unionByName(landed, allowMissingColumns=True))
     known = state[LEDGER].where("loaded").select("digest")
     fresh = arrivals.where("loaded").join(known, "digest", "left_anti")
     if fresh.isEmpty() and current:
+        if arrivals.count() > state[LEDGER].count():  # copies: remembered, as they stay when the first of them is withdrawn
+            _switch_some(spark, store_root, {LEDGER: version})
         return table_totals(spark, store_root)
     own = files.withColumn("digest", _digest()).join(fresh, ["file_name", "digest"], "left_semi").dropDuplicates(["file_name", "digest"])
 
@@ -124,3 +145,86 @@ def refresh_job(spark: SparkSession, files: DataFrame, store_root: str, k: int =
         parts[REJECTED] = append_part(spark, PRODUCTION, REJECTED, store_root, version)
     switch_tables(spark, PRODUCTION, [*S.PRODUCTION_TABLES, *STATE], store_root, version, parts)
     return table_totals(spark, store_root)
+
+
+def _leave(ledger: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger without ``files``, and those of them whose content was loaded.
+
+    If a copy of such a file stays, the earliest one takes its place (``heir``).
+    """
+    names = files.select("file_name", "digest").distinct()
+    left = ledger.join(names, ["file_name", "digest"], "left_anti")
+    heirs = left.groupBy("digest").agg(F.min(F.struct("landed_at", "file_name")).alias("_heir"))
+    leaving = ledger.where("loaded").join(names, ["file_name", "digest"], "left_semi").join(heirs, "digest", "left")
+    taken_over = leaving.where("_heir is not null").select("digest", "_heir", F.col("part").alias("_part"))
+    is_heir = F.struct("landed_at", "file_name").eqNullSafe(F.col("_heir"))
+    left = left.join(taken_over, "digest", "left").select(
+        "file_name", "landed_at", "digest", (F.col("loaded") | is_heir).alias("loaded"), F.coalesce("_part", "part").alias("part")
+    )
+    return left, leaving.select("file_name", "digest", "part", F.col("_heir.file_name").alias("heir"))
+
+
+def withdraw_files_job(spark: SparkSession, files: DataFrame, store_root: str, k: int = 1000) -> DataFrame:
+    """Take landed ``files`` (file_name, landed_at, body) back out of the four production tables.
+
+    Afterwards the tables hold what they would if these files had never landed:
+    equal lines from the raw table or from other files stay, and so does the
+    content of a file of which a copy remains.  Their rejected records go too.
+    Files that aren't loaded under this name with this content change nothing;
+    a withdrawn file that lands again is loaded as new.  All tables change
+    together.  Returns each table's row count and total.
+    """
+    if not same_entry(spark, PRODUCTION, [S.CLEAN_TABLE, *STATE], store_root):  # built anew since: no file is loaded
+        return table_totals(spark, store_root)
+    scan = lambda name: table_scan(spark, PRODUCTION, name, store_root)
+    version = new_version()
+    write = lambda name, df: write_version(spark, df, PRODUCTION, name, store_root, version)
+
+    named = files.withColumn("digest", _digest()).dropDuplicates(["file_name", "digest"])
+    ledger, leaving = _leave(scan(LEDGER), named)
+    leaving = write("withdrawn_files", leaving)
+    if leaving.isEmpty():
+        if ledger.count() < scan(LEDGER).count():
+            write(LEDGER, ledger)
+            _switch_some(spark, store_root, {LEDGER: version})
+        return table_totals(spark, store_root)
+
+    own = named.select("file_name", "digest", "body").join(leaving.select("file_name", "digest", "heir"), ["file_name", "digest"])
+    raw = write("withdrawn_records", parse_landed_files(own).select("file_name", "heir", *S.RAW_COLUMNS))
+    columns = [*S.RAW_COLUMNS, "reason"]
+    rejected = quality.quarantine_rejected_lines(raw)
+    inherited = rejected.where("heir is not null").select(F.col("heir").alias("file_name"), *columns)
+    write(REJECTED, scan(REJECTED).select("file_name", *columns).exceptAll(rejected.select("file_name", *columns)).unionByName(inherited))
+
+    # The parts that hold the lines; a part that has since been merged with others isn't known any more.
+    parts = current_versions(spark, PRODUCTION, [S.CLEAN_TABLE], store_root)[S.CLEAN_TABLE].split("+")
+    homes = [r.part for r in leaving.where("heir is null").select("part").distinct().collect()]
+    if not homes:
+        write(LEDGER, ledger)
+        _switch_some(spark, store_root, {LEDGER: version, REJECTED: version})
+        return table_totals(spark, store_root)
+    if not set(homes) <= set(parts):
+        homes = parts
+    moved = F.lit(True) if homes == parts else F.col("part").isin(homes)
+    write(LEDGER, ledger.withColumn("part", F.when(moved, F.lit(version)).otherwise(F.col("part"))))
+
+    gone = write("withdrawn_lines", cleaning.clean_lines(raw.where("heir is null").select(*S.RAW_COLUMNS)))
+    held = read_parts(spark, PRODUCTION, S.CLEAN_TABLE, store_root, homes)
+    write(S.CLEAN_TABLE, held.exceptAll(held.limit(0).unionByName(gone, allowMissingColumns=True)))
+    parts = [*(part for part in parts if part not in homes), version]
+    clean = read_parts(spark, PRODUCTION, S.CLEAN_TABLE, store_root, parts)
+
+    by_date = lambda df: df.withColumn(S.DATE, F.col(S.INVOICE_DATE).cast("date"))
+    write(S.DAILY_TABLE, _updated(scan(S.DAILY_TABLE), by_date(clean), by_date(gone), [S.DATE], summaries.daily_sales))
+    write(S.MONTHLY_TABLE, _updated(scan(S.MONTHLY_TABLE), clean, gone, [S.YEAR, S.MONTH], summaries.monthly_sales))
+
+    touched = baskets.line_counts(clean.join(gone.select(S.INVOICE).distinct(), S.INVOICE, "left_semi"))
+    lost = pair_delta(touched, baskets.line_counts(gone)).select("Product1", "Product2", (-F.col("d")).alias("Frequency"))
+    pairs = scan(PAIR_COUNTS).unionByName(lost).groupBy("Product1", "Product2").agg(F.sum("Frequency").alias("Frequency"))
+    pairs = write(PAIR_COUNTS, pairs.where("Frequency > 0"))
+    unused = baskets.product_lookup(gone).subtract(clean.select(S.STOCK_CODE, S.DESCRIPTION))
+    names = write(NAMES, scan(NAMES).subtract(unused))
+    write(S.PAIRS_TABLE, baskets.pair_report(pairs, names, k))
+
+    switch_tables(spark, PRODUCTION, [*S.PRODUCTION_TABLES, *STATE], store_root, version, {S.CLEAN_TABLE: "+".join(parts)})
+    return table_totals(spark, store_root)

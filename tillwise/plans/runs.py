@@ -49,6 +49,15 @@ def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_job(spark, read_table(spark, data_dir, "invoice_files"), store)
 
 
+def withdraw_files_job(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Load all landed files, then withdraw those of the last ``days`` days before the latest arrival."""
+    store, files = new_work_dir(spark, "store"), read_table(spark, data_dir, "invoice_files")
+    jobs.transform_job(spark, raw_lines(spark, data_dir), store)
+    refresh.refresh_job(spark, files, store)
+    since = files.agg((F.max("landed_at") - F.expr(f"interval {days} days")).cast("string")).first()[0]
+    return refresh.withdraw_files_job(spark, files.where(F.col("landed_at") > F.lit(since).cast("timestamp_ntz")), store)
+
+
 def export_range_scan(spark: SparkSession, data_dir: str, rows: int = 10000, cols: int = 13) -> DataFrame:
     store, out = new_work_dir(spark, "store"), new_work_dir(spark, "extracts")
     jobs.transform_job(spark, raw_lines(spark, data_dir), store)

@@ -56,6 +56,11 @@ def _current(spark: SparkSession, namespace: str, names: list[str], root: str) -
     return {r.name: (r.entry, r.version) for r in found.collect()}
 
 
+def current_versions(spark: SparkSession, namespace: str, names: list[str], root: str) -> dict[str, str]:
+    """The version string of each of ``names``: its parts, joined by ``+``."""
+    return {name: version for name, (_, version) in _current(spark, namespace, names, root).items()}
+
+
 def same_entry(spark: SparkSession, namespace: str, names: list[str], root: str) -> bool:
     """Whether all ``names`` are stored and were last switched together."""
     found = _current(spark, namespace, names, root)
@@ -80,6 +85,11 @@ def _read(spark: SparkSession, folder: str, parts: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.parquet(f"{folder}/{part}") for part in parts])
 
 
+def read_parts(spark: SparkSession, namespace: str, name: str, root: str, parts: list[str]) -> DataFrame:
+    """The rows of the given parts of a table."""
+    return _read(spark, f"{_namespace(root, namespace)}/{name}", parts)
+
+
 def _register(spark: SparkSession, namespace: str, name: str, folder: str, parts: list[str]) -> None:
     table = f"`{namespace}`.`{name}`"
     if spark.catalog.tableExists(f"{namespace}.{name}"):
