@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 
 from tests.fixtures import raw_rows
-from tillwise.operators import baskets, cleaning, graph, itemsets, sketches
+from tillwise.operators import baskets, cleaning, graph, itemsets, models, sketches
 from tillwise.plans import reports
 
 
@@ -123,3 +123,20 @@ def test_rfm_rank_helper_counts_strictly_smaller(spark):
     got = {r.id: r._s for r in count_strictly_less(df, "v", buckets=4).collect()}
     assert got == {i: sum(1 for w in values if w < v) for i, v in enumerate(values)}
     assert Counter(got.values())
+
+
+def test_basket_completion_equals_trying_every_rule(spark):
+    """Made-up baskets in which large ones hold most of what their best rules suggest."""
+    baskets = {str(i): {c for j, c in enumerate("ABCDEFGHIJ") if (i * (j + 3) + j * j) % (j + 2) < 2} for i in range(60)}
+    lines = spark.createDataFrame([(i, c, 1.0, False) for i, codes in baskets.items() for c in codes], "invoice string, stock_code string, quantity double, Refund boolean")
+    rules = itemsets.association_rules(lines, 0.05).collect()
+    expected = set()
+    for invoice, codes in baskets.items():
+        best = {}
+        for r in rules:
+            if r.antecedent in codes and r.consequent not in codes:
+                best[r.consequent] = max(best.get(r.consequent, (0, 0)), (r.confidence, r.lift))
+        ranked = sorted(best, key=lambda c: (-best[c][0], -best[c][1], c))[:3]
+        expected |= {(invoice, i + 1, c) for i, c in enumerate(ranked)}
+    got = models.basket_completion(lines, n=3, min_support=0.05).collect()
+    assert expected and {(r.invoice, r["rank"], r.stock_code) for r in got} == expected

@@ -115,10 +115,16 @@ def basket_completion(clean: DataFrame, n: int = 3, min_support: float = 0.001)
 
     A candidate is the consequent of a rule whose antecedent is in the basket and
     which is not in it yet; candidates rank by their best confidence, then lift, then code.
+
+    A basket of ``s`` products needs only the ``n + s`` best rules of each of them: at most ``s`` of
+    those lead to products it already has.  So the joined rows grow with the baskets, not with the rules.
     """
-    rules = association_rules(clean, min_support)
+    best_first = Window.partitionBy("antecedent").orderBy(F.col("confidence").desc(), F.col("lift").desc(), F.col("consequent"))
+    rules = stored(association_rules(clean, min_support).withColumn("place", F.row_number().over(best_first)))
     basket = invoice_item_sets(clean)
-    hits = basket.join(rules, basket[S.STOCK_CODE] == rules["antecedent"]).select(S.INVOICE, "consequent", "confidence", "lift")
+    sizes = basket.groupBy(S.INVOICE).agg(F.count("*").alias("size"))
+    needed = (F.col(S.STOCK_CODE) == F.col("antecedent")) & (F.col("place") <= F.col("size") + n)
+    hits = basket.join(sizes, S.INVOICE).join(rules, needed).select(S.INVOICE, "consequent", "confidence", "lift")
     have = basket.select(S.INVOICE, F.col(S.STOCK_CODE).alias("consequent"))
     fresh = hits.join(have, [S.INVOICE, "consequent"], "left_anti")
     best = fresh.groupBy(S.INVOICE, "consequent").agg(F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
