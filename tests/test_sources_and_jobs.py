@@ -56,6 +56,29 @@ def test_landed_file_variants(spark):
     assert [x.x for x in extra] == [True, False]
 
 
+def test_scanned_folder_equals_parsed_documents(spark, data_root, scratch_dir):
+    """Real deliveries and made-up ones: odd file names, quoted line breaks, blank lines, swapped and short rows."""
+    bodies = {f"lines_{i}.csv": r.body for i, r in enumerate(spark.read.parquet(f"{data_root}/sf0.01/invoice_files.parquet").select("body").collect())}
+    head = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+    bodies |= {
+        "a b[1]%2F+{x}.csv": f'\ufeff{head},Channel\r\n1,A,"two\r\nlines, ""quoted""",1,2010-01-04 09:00:00, 1.5 ,,"",web\r\n\r\n2,B\r\n',
+        "none.csv": "",
+        "header.csv": head,
+        "odd.csv": "Price,Invoice,Note\n3,7,x",
+    }
+    folder = os.path.join(scratch_dir, "landing", "file_name=1")
+    os.makedirs(folder)
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(body)
+    files = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    expected = landed.parse_landed_files(files, extra=["Channel", "Note"]).drop("file_name", "record_no")
+    got = landed.scan_landing_folder(spark, os.path.dirname(folder))
+    assert got.columns == expected.columns
+    plain = lambda value: value.replace("\r\n", "\n") or None if value is not None else None
+    assert Counter(map(tuple, got.collect())) == Counter(tuple(map(plain, row)) for row in expected.collect())
+
+
 def test_extract_round_trip_keeps_text(spark, scratch_dir):
     # Made-up values with quotes, commas, line breaks and edge spaces.
     raw = raw_rows(spark, [(' a "q", b ', "x\ny", "  ", "0", None, "", "NA", "t ")])

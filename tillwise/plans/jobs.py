@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tillwise import schema as S
 from tillwise.operators import baskets, cleaning, export, summaries
 from tillwise.sources.extracts import extract_path, read_extract, write_extract
-from tillwise.sources.landed import extra_columns, parse_landed_files, read_landing_folder
+from tillwise.sources.landed import extra_columns, parse_landed_files, scan_landing_folder
 from tillwise.sources.tables import new_version, switch_tables, table_replace, table_scan, write_version
 
 log = logging.getLogger(__name__)
@@ -54,9 +54,11 @@ def ingest_job(spark: SparkSession, files: DataFrame | str, store_root: str) ->
     Header columns beyond the eight known ones are kept under their own names.
     """
     if isinstance(files, str):
-        files = read_landing_folder(spark, files)
-    more = extra_columns(files)
-    raw = cleaning.normalize_missing(parse_landed_files(files, extra=more).select(*S.RAW_COLUMNS, *(f"`{c}`" for c in more)))
+        records = scan_landing_folder(spark, files)
+    else:
+        more = extra_columns(files)
+        records = parse_landed_files(files, extra=more).select(*S.RAW_COLUMNS, *(f"`{c}`" for c in more))
+    raw = cleaning.normalize_missing(records)
     stored = table_replace(spark, raw, RAW_NAMESPACE, RAW_TABLE, store_root)
     n = stored.count()
     log.info("raw table: %d rows, columns %s", n, ", ".join(stored.columns))

@@ -106,9 +106,7 @@ def inferred_columns(spark: SparkSession, folder: str) -> DataFrame:
 
     The values are read again with those types; a value lost that way fails the report.
     """
-    files = landed.read_landing_folder(spark, folder)
-    more = landed.extra_columns(files)
-    raw = cleaning.normalize_missing(landed.parse_landed_files(files, extra=more).drop("file_name", "landed_at", "record_no"))
+    raw = cleaning.normalize_missing(landed.scan_landing_folder(spark, folder))
     types = csv_files.narrowest_types(raw)
     typed = raw.select(*(csv_files.typed(F.col(f"`{c}`"), t).alias(c) for c, t in types.items()))
     count = lambda df: df.agg(*(F.count(f"`{c}`").alias(c) for c in types)).first().asDict()
