@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.fixtures import raw_rows
 from tillwise.operators import baskets, cleaning, graph, itemsets, models, sketches
@@ -140,3 +141,21 @@ def test_basket_completion_equals_trying_every_rule(spark):
         expected |= {(invoice, i + 1, c) for i, c in enumerate(ranked)}
     got = models.basket_completion(lines, n=3, min_support=0.05).collect()
     assert expected and {(r.invoice, r["rank"], r.stock_code) for r in got} == expected
+
+
+def test_a_huge_invoice_is_paired_in_many_tasks(spark):
+    """A made-up invoice of 3,000 codes beside a small one."""
+    big = spark.range(3000).selectExpr("'big' invoice", "concat('c', id) stock_code", "id % 3 + 1 n")
+    counts = big.unionByName(spark.createDataFrame([("small", "c1", 2), ("small", "c2", 1)], "invoice string, stock_code string, n bigint"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        pairs = baskets.code_pairs(counts, piece_codes=200)
+        found = pairs.where("invoice = 'big'").groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("n1") * F.col("n2"))).collect()
+    finally:
+        spark.conf.set(setting, before)
+    lines, squares = 6000, 1000 * (1 + 4 + 9)
+    assert sum(r[1] for r in found) == 3000 * 3001 // 2 and sum(r[2] for r in found) == (lines * lines + squares) // 2
+    assert len(found) >= 6 and max(r[1] for r in found) < 3000 * 3001 // 4
+    assert pairs.where("invoice = 'small'").count() == 3

@@ -9,9 +9,9 @@ line counts.  That is quadratic only in the number of *distinct* codes of
 an invoice, never materialises a basket in one row, and yields exactly the
 counts of the plain expansion.
 
-Scale notes.  The self-join is a sort-merge join on the invoice; one very
-large invoice becomes one skewed join partition, which adaptive execution
-splits into several tasks (``spark.sql.adaptive.skewJoin.enabled``).  The
+Scale notes.  The self-join is a sort-merge join on the invoice.  An invoice of
+very many codes is cut into pieces, and each two pieces meet under a join key of
+their own, so its pairs are spread over many tasks.  The
 final count per pair is a hash aggregation with map-side partial
 aggregation, so a hot pair (for example a best-selling code with itself)
 never funnels raw rows into one task.
@@ -37,6 +37,30 @@ def line_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(S.INVOICE, S.STOCK_CODE).agg(F.count(F.lit(1)).alias("n"))
 
 
+#: An invoice of more different codes is cut into pieces of about this many.
+PIECE_CODES = 1000
+
+
+def code_pairs(rows: DataFrame, piece_codes: int = PIECE_CODES) -> DataFrame:
+    """All code pairs Product1 <= Product2 of each invoice, a code with itself included.
+
+    ``rows`` has one row per (invoice, stock_code); its further columns come twice,
+    with 1 and 2 added to their names.  Of an invoice cut into ``p`` pieces, each row
+    is sent to ``p`` of the ``p * p`` joins of two pieces, and each pair is made in one of them.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy(S.INVOICE))
+    cut = rows.withColumn("_pieces", F.ceil(size / piece_codes).cast("int"))
+    cut = cut.withColumn("_piece", F.pmod(F.hash(S.STOCK_CODE), F.col("_pieces")))
+    others = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    more = [c for c in rows.columns if c not in (S.INVOICE, S.STOCK_CODE)]
+    side = lambda n: [F.col(S.STOCK_CODE).alias(f"Product{n}"), *(F.col(c).alias(f"{c}{n}") for c in more)]
+    left = cut.select(S.INVOICE, *side(1), F.col("_piece").alias("_first"), others.alias("_second"))
+    right = cut.select(S.INVOICE, *side(2), F.col("_piece").alias("_second"), others.alias("_first"))
+    keys = [S.INVOICE, "_first", "_second"]
+    # Without this, the join would take over the window's partitions, which hold whole invoices.
+    return left.repartition(*keys).join(right.repartition(*keys), keys).where("Product1 <= Product2").drop("_first", "_second")
+
+
 def weighted_pairs(clean: DataFrame) -> DataFrame:
     """Per invoice and code pair Product1 <= Product2, the number of line pairs it holds (``w``)."""
     return weighted_pairs_from_counts(line_counts(clean))
@@ -44,9 +68,7 @@ def weighted_pairs(clean: DataFrame) -> DataFrame:
 
 def weighted_pairs_from_counts(counts: DataFrame) -> DataFrame:
     """:func:`weighted_pairs` from precomputed lines per (invoice, stock_code) in column ``n``."""
-    left = counts.select(F.col(S.INVOICE), F.col(S.STOCK_CODE).alias("Product1"), F.col("n").alias("n1"))
-    right = counts.select(F.col(S.INVOICE).alias("_inv"), F.col(S.STOCK_CODE).alias("Product2"), F.col("n").alias("n2"))
-    joined = left.join(right, (F.col(S.INVOICE) == F.col("_inv")) & (F.col("Product1") <= F.col("Product2")), "inner")
+    joined = code_pairs(counts)
     weight = F.when(F.col("Product1") == F.col("Product2"), F.col("n1") * (F.col("n1") - 1) / 2).otherwise(
         F.col("n1") * F.col("n2")
     )
@@ -163,9 +185,7 @@ def pair_report(pairs: DataFrame, lookup: DataFrame, k: int = 1000) -> DataFrame
 def pair_basket_support(clean: DataFrame) -> DataFrame:
     """For each pair of different codes, the number of invoices holding both (each invoice once)."""
     distinct_codes = clean.select(S.INVOICE, S.STOCK_CODE).distinct()
-    left = distinct_codes.select(F.col(S.INVOICE), F.col(S.STOCK_CODE).alias("Product1"))
-    right = distinct_codes.select(F.col(S.INVOICE).alias("_inv"), F.col(S.STOCK_CODE).alias("Product2"))
-    joined = left.join(right, (F.col(S.INVOICE) == F.col("_inv")) & (F.col("Product1") < F.col("Product2")), "inner")
+    joined = code_pairs(distinct_codes).where("Product1 < Product2")
     return joined.groupBy("Product1", "Product2").agg(F.count(F.lit(1)).alias("baskets"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
-from tillwise.operators.baskets import line_counts
+from tillwise.operators.baskets import code_pairs, line_counts
 from tillwise.sources.tables import read_if_present
 
 SUMMARY_COLUMNS = [S.DATE, "DailySales", "DailyQuantity", "DailyOrders"]
@@ -142,9 +142,7 @@ def pair_delta(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
         .groupBy(S.INVOICE, S.STOCK_CODE)
         .agg(F.sum("o").alias("o"), F.sum("m").alias("m"))
     )
-    a = both.select(S.INVOICE, F.col(S.STOCK_CODE).alias("Product1"), F.col("o").alias("o1"), F.col("m").alias("m1"))
-    b = both.select(F.col(S.INVOICE).alias("_inv"), F.col(S.STOCK_CODE).alias("Product2"), F.col("o").alias("o2"), F.col("m").alias("m2"))
-    joined = a.join(b, (F.col(S.INVOICE) == F.col("_inv")) & (F.col("Product1") <= F.col("Product2")))
+    joined = code_pairs(both)
     t1, t2 = F.col("o1") + F.col("m1"), F.col("o2") + F.col("m2")
     delta = F.when(
         F.col("Product1") == F.col("Product2"), (t1 * (t1 - 1) - F.col("o1") * (F.col("o1") - 1)) / 2
