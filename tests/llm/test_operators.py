@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+import os
 import random
 import time
 from collections import Counter
@@ -207,6 +208,17 @@ def test_archives_give_back_what_was_written(spark, scratch_dir):
         list(warc._decoded(content[:-12], "x"))
 
 
+def test_archives_have_a_size_limit(spark, scratch_dir):
+    noise = random.Random(5)
+    pages = [(i, "u", "".join(noise.choices("abcdefghij ", k=20_000))) for i in range(60)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(1), f"{scratch_dir}/many", archive_bytes=100_000)
+    found = warc.read_archives(spark, f"{scratch_dir}/many").collect()
+    assert {(r.record_id, bytes(r.payload)) for r in found} == {(f"urn:page:{i}", html.encode()) for i, _, html in pages} and len(found) == 60
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{scratch_dir}/many/part-*")]
+    # Each has the dictionary (at most 64 KB) and goes over the limit by less than a record.
+    assert len(sizes) >= 5 and max(sizes) < 100_000 + (1 << 16) + 20_100
+
+
 def test_records_with_wrong_headers_are_refused():
     good = warc._record(1, "u", b"abc", None, False, "1970-01-01T00:00:00Z")
     assert warc.parse_record(good)["payload"] == b"abc"

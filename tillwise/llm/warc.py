@@ -62,26 +62,31 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return b"\r\n".join([_VERSION, *(x.encode() for x in head), b"", block, b"", b""])
 
 
-def _frames(dictionary: bytes, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archives(dictionary: bytes, date: str, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole archives, each closed by the record that brings it to ``limit`` bytes; one is held at a time."""
     pack = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
-    held = [struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary]
+    start = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
+    frames, size = [start], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             for row in batch.slice(at, 256).to_pylist():
-                held.append(pack(_record(row["page_id"], row["url"], row["html"].encode(), row["_first"], row["_revisit"], date)))
-            yield pa.record_batch({"frame": pa.array(held, pa.binary())})
-            held = []
-    if held:
-        yield pa.record_batch({"frame": pa.array(held, pa.binary())})
+                frames.append(pack(_record(row["page_id"], row["url"], row["html"].encode(), row["_first"], row["_revisit"], date)))
+                size += len(frames[-1])
+                if size >= limit:
+                    yield pa.record_batch({"archive": pa.array([b"".join(frames)], pa.binary())})
+                    frames, size = [start], 0
+    if size:
+        yield pa.record_batch({"archive": pa.array([b"".join(frames)], pa.binary())})
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", dictionary_sample: int = 500) -> None:
+def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", dictionary_sample: int = 500, archive_bytes: int = 1 << 26) -> None:
     """Write a record for every row of ``pages`` (integer page_id, url, html) to new archives in ``folder``.
 
     Of rows with equal payloads (the html in UTF-8, null = empty), the one with
     the largest page_id becomes a response, and the others revisits of it without
     a payload of their own.  Rows without a page_id revisit those that have one.
-    Each partition of ``pages`` gives one archive.
+    A new archive begins once one has ``archive_bytes`` of compressed records, so
+    that a task can read any of them whole.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("_digest", F.sha1(F.col("html").cast("binary")))
     repeated = pages.groupBy("_digest").agg(F.max("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1 and _first is not null")
@@ -90,9 +95,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     revisits = revisits.select(F.col("page_id").alias("_page"), F.col("_digest").alias("_same"), "_first")
     told = pages.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("_digest") == F.col("_same")), "left")
     rows = told.select("page_id", "url", "html", "_first", F.col("_first").isNotNull().alias("_revisit"))
-    frames = rows.mapInArrow(partial(_frames, _dictionary(pages, dictionary_sample), date), "frame binary")
+    archives = rows.mapInArrow(partial(_archives, _dictionary(pages, dictionary_sample), date, archive_bytes), "archive binary")
     # The source puts a separator after each row: an empty skippable frame, which readers pass over.
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", struct.pack("<II", EMPTY_FRAME, 0).decode()).text(folder)
+    separator = struct.pack("<II", EMPTY_FRAME, 0).decode()
+    archives.select(F.col("archive").cast("string")).write.option("lineSep", separator).option("maxRecordsPerFile", 1).text(folder)
 
 
 def _decoded(content: bytes, path: str) -> Iterator[bytes]:
