@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import contamination, language_id, line_dedup, ngram_join, source_mix
+from tillwise.llm import contamination, language_id, line_dedup, ngram_join, source_mix, source_report
 from tillwise.session import new_work_dir, share_package
 
 
@@ -83,3 +83,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
+
+
+def sources_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source and language holds in the documents (``stage`` before) and in the mix made of them (after)."""
+    mix = run(spark, data_dir)
+    before = source_report.source_contents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    after = source_report.source_contents(mix)
+    return before.select(F.lit("before").alias("stage"), "*").union(after.select(F.lit("after").alias("stage"), "*"))
