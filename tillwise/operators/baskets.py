@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
+from tillwise.operators.pair_counts import count_pairs
 
 PAIR_COLUMNS = ["Product1", "Product1_Description", "Product2", "Product2_Description", "Frequency"]
 
@@ -107,7 +108,7 @@ def pair_frequencies(clean: DataFrame) -> DataFrame:
 
 def pair_frequencies_from_counts(counts: DataFrame) -> DataFrame:
     """:func:`pair_frequencies` from precomputed lines per (invoice, stock_code)."""
-    return weighted_pairs_from_counts(counts).groupBy("Product1", "Product2").agg(F.sum("w").alias("Frequency"))
+    return count_pairs(counts).withColumnRenamed("w", "Frequency")
 
 
 def product_lookup(clean: DataFrame) -> DataFrame:
