@@ -2,19 +2,14 @@
 
 A pair is a pair of *lines* of one invoice, not of distinct products: an
 invoice with ``m`` lines of A and ``k`` of B adds ``m*k`` to (A, B) and
-``m*(m-1)/2`` to (A, A).  Listing every pair of lines is quadratic in the
-basket size, so the counts are computed from lines per (invoice, code)
-instead: one self-join per invoice over its distinct codes, weighted by the
-line counts.  That is quadratic only in the number of *distinct* codes of
-an invoice, never materialises a basket in one row, and yields exactly the
-counts of the plain expansion.
-
-Scale notes.  The self-join is a sort-merge join on the invoice.  An invoice of
-very many codes is cut into pieces, and each two pieces meet under a join key of
-their own, so its pairs are spread over many tasks.  The
-final count per pair is a hash aggregation with map-side partial
-aggregation, so a hot pair (for example a best-selling code with itself)
-never funnels raw rows into one task.
+``m*(m-1)/2`` to (A, A).  So pairs are made from lines per (invoice, code), which is
+quadratic only in the number of *distinct* codes of an invoice, and yields exactly
+the counts of the plain expansion.
+
+Scale notes.  Counts over all invoices come from :mod:`tillwise.operators.pair_counts`,
+which adds equal pairs up within each task.  Pairs per invoice come from a
+sort-merge join on the invoice.  Either way, an invoice of very many codes is cut into
+pieces, and each two pieces meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -186,8 +181,7 @@ def pair_report(pairs: DataFrame, lookup: DataFrame, k: int = 1000) -> DataFrame
 def pair_basket_support(clean: DataFrame) -> DataFrame:
     """For each pair of different codes, the number of invoices holding both (each invoice once)."""
     distinct_codes = clean.select(S.INVOICE, S.STOCK_CODE).distinct()
-    joined = code_pairs(distinct_codes).where("Product1 < Product2")
-    return joined.groupBy("Product1", "Product2").agg(F.count(F.lit(1)).alias("baskets"))
+    return count_pairs(distinct_codes.withColumn("n", F.lit(1))).withColumnRenamed("w", "baskets")
 
 
 def top_partners_per_product(pairs: DataFrame, k: int = 10) -> DataFrame:
