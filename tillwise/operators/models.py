@@ -6,16 +6,17 @@ parameters live on the driver.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
+from tillwise.operators.completion import SUGGESTED, suggest
 from tillwise.operators.customers import customer_summary
-from tillwise.operators.itemsets import association_rules, invoice_item_sets
+from tillwise.operators.itemsets import invoice_item_sets, rules_between_items
 from tillwise.operators.summaries import daily_sales
-from tillwise.session import stored
+from tillwise.session import share_package, stored
 
 
 def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -116,19 +117,14 @@ def basket_completion(clean: DataFrame, n: int = 3, min_support: float = 0.001)
     A candidate is the consequent of a rule whose antecedent is in the basket and
     which is not in it yet; candidates rank by their best confidence, then lift, then code.
 
-    A basket of ``s`` products needs only the ``n + s`` best rules of each of them: at most ``s`` of
-    those lead to products it already has.  So the joined rows grow with the baskets, not with the rules.
+    Of each product's rules, only the ``n`` best that lead to something new can matter, and they are
+    among its first ``n + s`` rules if the basket has ``s`` products.  They are picked beside the
+    basket, so nothing but the baskets is shuffled.  All rules are sent to the tasks: each needs
+    its share of all invoices, so their number doesn't grow with the invoices.
     """
-    best_first = Window.partitionBy("antecedent").orderBy(F.col("confidence").desc(), F.col("lift").desc(), F.col("consequent"))
-    rules = stored(association_rules(clean, min_support).withColumn("place", F.row_number().over(best_first)))
-    basket = invoice_item_sets(clean)
-    sizes = basket.groupBy(S.INVOICE).agg(F.count("*").alias("size"))
-    needed = (F.col(S.STOCK_CODE) == F.col("antecedent")) & (F.col("place") <= F.col("size") + n)
-    hits = basket.join(sizes, S.INVOICE).join(rules, needed).select(S.INVOICE, "consequent", "confidence", "lift")
-    have = basket.select(S.INVOICE, F.col(S.STOCK_CODE).alias("consequent"))
-    fresh = hits.join(have, [S.INVOICE, "consequent"], "left_anti")
-    best = fresh.groupBy(S.INVOICE, "consequent").agg(F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
-    w = Window.partitionBy(S.INVOICE).orderBy(F.col("confidence").desc(), F.col("lift").desc(), F.col("consequent"))
-    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
-        S.INVOICE, F.col("rank").cast("int"), F.col("consequent").alias(S.STOCK_CODE), "confidence", "lift"
-    )
+    share_package(clean.sparkSession)
+    items = stored(invoice_item_sets(clean))
+    best_first = [F.col("confidence").desc(), F.col("lift").desc(), F.col("consequent")]
+    rules = rules_between_items(items, min_support).orderBy(*best_first).select("antecedent", "consequent", "confidence", "lift").toArrow()
+    baskets = items.groupBy(S.INVOICE).agg(F.collect_list(S.STOCK_CODE).alias("basket"))
+    return baskets.mapInArrow(partial(suggest, rules, n), SUGGESTED)
