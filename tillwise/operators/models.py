@@ -45,6 +45,7 @@ def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
             KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
         ]
     )
+    features = stored(features)  # fitting passes over the customers many times
     model = estimator.fit(features)
     return model.transform(features).select(S.CUSTOMER_ID, F.col("segment").cast("int"), "recency_days", "frequency", "monetary")
 
