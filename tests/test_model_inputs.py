@@ -28,3 +28,9 @@ def test_customer_segments_read_the_lines_twice_at_most(counted_lines):
     lines, reads = counted_lines
     assert models.customer_segments(lines, k=2).count() == 12
     assert reads.value <= 2 * 120
+
+
+def test_forecast_reads_the_lines_once(counted_lines):
+    lines, reads = counted_lines
+    assert models.daily_sales_forecast(lines).count() == 28
+    assert reads.value == 120

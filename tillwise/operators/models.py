@@ -94,7 +94,7 @@ def daily_sales_forecast(clean: DataFrame, horizon: int = 28) -> DataFrame:
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    daily = daily_sales(clean)
+    daily = stored(daily_sales(clean))  # each step of the fit reads the days anew
     origin = daily.agg(F.min(S.DATE), F.max(S.DATE)).first()
     start, last = origin[0], origin[1]
 
