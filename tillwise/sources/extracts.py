@@ -30,13 +30,18 @@ def extract_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+#: Rows in one file of an extract in parts. Cells may hold line breaks, so one task reads a whole file.
+ROWS_A_FILE = 1_000_000
+
+
 def write_extract(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Clear the target, then write a header row and one record per row.
 
     ``single_file`` keeps the order of an already sorted, size-bounded table.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("sep", sep).csv(path)
+    rows = 0 if single_file else ROWS_A_FILE
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", rows).option("sep", sep).csv(path)
 
 
 def export_tables(tables: Mapping[str, DataFrame], root: str, sep: str = ",", single_file: bool = False) -> dict[str, str]:
