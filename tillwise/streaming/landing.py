@@ -186,7 +186,8 @@ def stream_validate_files(files: DataFrame, store: str, checkpoint: str, availab
 
 
 def read_file_report(spark: SparkSession, store: str) -> DataFrame:
-    return read_if_present(spark, f"{store}/file_report", "file_name string, records bigint, clean_rows bigint, rejected bigint, has_extra_columns boolean")
+    report = read_if_present(spark, f"{store}/file_report", "file_name string, records bigint, clean_rows bigint, rejected bigint, has_extra_columns boolean")
+    return report.select("file_name", "records", "clean_rows", "rejected", "has_extra_columns")
 
 
 def read_summary(spark: SparkSession, store: str) -> DataFrame:
