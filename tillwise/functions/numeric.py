@@ -41,8 +41,13 @@ def whole_number_text(col: Column) -> Column:
 
 
 def parse_integer(col: Column) -> Column:
-    """The whole number a decimal text denotes (``1000102.0`` gives 1000102); null for others and beyond 64 bits."""
-    return whole_number_text(col).try_cast("bigint")
+    """The whole number a decimal text denotes (``1000102.0`` gives 1000102); null for others and beyond 64 bits.
+
+    The long expression for unusual texts is applied as a function of its own.  Written out wherever a
+    query uses the number, it would make the code of a step too long for Java to compile.
+    """
+    unusual = F.get(F.transform(F.array(col), whole_number_text), F.lit(0))
+    return F.when(col.rlike(_PLAIN_WHOLE), F.substring_index(col, ".", 1)).otherwise(unusual).try_cast("bigint")
 
 
 def whole_number(col: Column) -> Column:

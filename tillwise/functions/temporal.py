@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Invoice times are written YYYY-MM-DD HH:MM:SS, without a time zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def is_timestamp_text(col: Column) -> Column:
@@ -19,7 +19,8 @@ def parse_timestamp_strict(col: Column, label: str = "invoice_date") -> Column:
 
     The failure is raised by the expression itself, so it fires only on rows that are
     actually evaluated, and it does not depend on the session's ANSI setting.
+    Once the pattern holds, a cast reads the same times as the format does, in a fraction of the time.
     """
-    parsed = F.when(col.rlike(TIMESTAMP_PATTERN), F.to_timestamp_ntz(col, F.lit(TIMESTAMP_FORMAT)))
+    parsed = F.when(col.rlike(TIMESTAMP_PATTERN), col.try_cast("timestamp_ntz"))
     failure = F.raise_error(F.concat(F.lit(f"malformed {label}: "), col))
     return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failure))
