@@ -32,3 +32,12 @@ def test_refund_matching_runs_compiled(spark, scratch_dir, setting, capsys):
     products.refund_matches(cleaning.clean_lines(spark.read.parquet(f"{scratch_dir}/raw"))).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= LONGEST_METHOD
+
+
+def test_lines_are_dealt_out_before_copies_are_counted(spark, capsys):
+    report = quality.duplicate_lines_report(raw_rows(spark, [_line(0), _line(0), _line(1), _line(2, None), _line(2, None)]))
+    assert sorted((r.invoice_date, r.copies) for r in report.collect()) == [("2021-01-01 10:00:00", 2), ("2021-01-02 10:00:00", 2)]
+    capsys.readouterr()
+    report.explain()
+    above, below = capsys.readouterr().out.rsplit("Exchange", 1)
+    assert "HashAggregate" in above and "HashAggregate" not in below

@@ -85,9 +85,13 @@ def data_quality_report(raw: DataFrame, columns: list[str] | None = None) -> Dat
 
 
 def duplicate_lines_report(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows occurring more than once (null equals null, exact text), with their copy count."""
+    """Distinct raw rows occurring more than once (null equals null, exact text), with their copy count.
+
+    Few rows are equal, so they are dealt out before they are counted: a task that counted a whole
+    part of the input first would hold nearly all of its rows in memory.
+    """
     cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return raw.repartition(*(F.col(f"`{c}`") for c in cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def suspect_lines(clean: DataFrame, quantity_factor: float = 100.0, price_factor: float = 10.0) -> DataFrame:
