@@ -41,3 +41,12 @@ def test_lines_are_dealt_out_before_copies_are_counted(spark, capsys):
     report.explain()
     above, below = capsys.readouterr().out.rsplit("Exchange", 1)
     assert "HashAggregate" in above and "HashAggregate" not in below
+
+
+def test_one_large_input_part_is_stored_by_several_tasks(spark, scratch_dir, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    clean = cleaning.clean_lines(raw_rows(spark, [_line(day) for day in range(40)]).coalesce(1))
+    rows = jobs.store_clean_by_month(spark, clean, f"{scratch_dir}/months").collect()
+    assert sorted(map(tuple, rows)) == [(2021, 1, 20), (2021, 2, 20)]
+    january = jobs.read_month(spark, f"{scratch_dir}/months", 2021, 1)
+    assert january.select(F.input_file_name()).distinct().count() > 1
