@@ -29,3 +29,11 @@ def test_equal_pairs_of_a_task_are_passed_on_once(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"codes": codes, "n": [[1] * len(c) for c in codes], "split": [0] * len(codes)})
     rows = [tuple(r.values()) for out in pair_counts._count(iter([batch, batch])) for r in out.to_pylist()]
     assert sorted(rows) == [("x", "y", 100), ("x", "z", 100), ("y", "z", 200)]
+
+
+def test_codes_beyond_the_table_are_counted_too(monkeypatch):
+    monkeypatch.setattr(pair_counts, "TABLE_CODES", 2)
+    codes = [["x", "y", "z"], ["z", "y"], ["y", "x"]]
+    batch = pa.RecordBatch.from_pydict({"codes": codes, "n": [[1, 2, 3], [1, 1], [1, 1]], "split": [0, 0, 0]})
+    rows = [tuple(r.values()) for out in pair_counts._count(iter([batch])) for r in out.to_pylist()]
+    assert sorted(rows) == [("x", "y", 3), ("x", "z", 3), ("y", "y", 1), ("y", "z", 7), ("z", "z", 3)]

@@ -22,6 +22,9 @@ from tillwise.session import share_package
 PAIRS_AT_ONCE = 1 << 22
 PAIRS_HELD = 1 << 23
 
+#: Pairs of the first codes that a task sees are added up in a square table of this many rows, without sorting.
+TABLE_CODES = 5000
+
 
 def _added_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each different key with the sum of its weights."""
@@ -31,8 +34,11 @@ def _added_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights
 
 
-def _block_pairs(codes: np.ndarray, n: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of each position with those from its start to its end, as keys with weights, some millions at a time."""
+def _block_pairs(codes: np.ndarray, n: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of each position with those from its start to its end, some millions at a time.
+
+    Those that the table has room for are added there; the others are given as keys with weights.
+    """
     many = np.maximum(ends - starts, 0)
     total = np.cumsum(many)
     cuts = np.searchsorted(total, np.arange(PAIRS_AT_ONCE, total[-1] if len(total) else 0, PAIRS_AT_ONCE))
@@ -41,8 +47,14 @@ def _block_pairs(codes: np.ndarray, n: np.ndarray, starts: np.ndarray, ends: np.
         first = np.repeat(at, times)
         second = np.arange(len(first)) + np.repeat(starts[at] - np.cumsum(times) + times, times)
         a, b = codes[first], codes[second]
-        keys = np.minimum(a, b) << 32 | np.maximum(a, b)
+        low, high = np.minimum(a, b), np.maximum(a, b)
         weights = np.where(first == second, n[first] * (n[first] - 1) // 2, n[first] * n[second])
+        fits = high < len(table)
+        if fits.all():
+            np.add.at(table.reshape(-1), low * len(table) + high, weights)
+            continue
+        np.add.at(table.reshape(-1), low[fits] * len(table) + high[fits], weights[fits])
+        keys, weights = (low << 32 | high)[~fits], weights[~fits]
         once = weights == 1
         single, counts = np.unique(keys[once], return_counts=True)
         more = weights > 1
@@ -53,6 +65,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers: dict[str, int] = {}
     held: list[tuple[np.ndarray, np.ndarray]] = []
     size = settled = 0
+    table = np.zeros((TABLE_CODES, TABLE_CODES), np.int64)
 
     def rows(keys: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
         names = pa.array(list(numbers), pa.string())
@@ -75,7 +88,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = np.repeat(batch.column("split").to_numpy() == 0, sizes)
         # In a block of two pieces, only codes of the first are paired, with those of the second.
         starts = np.where(whole, here, np.where(here < split, split, ends))
-        for found in _block_pairs(codes, batch.column("n").flatten().to_numpy(), starts, ends):
+        for found in _block_pairs(codes, batch.column("n").flatten().to_numpy(), starts, ends, table):
             held.append(found)
             size += len(found[0])
             if size > 2 * settled + PAIRS_AT_ONCE:
@@ -86,6 +99,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, size, settled = [], 0, 0
     if held:
         yield from rows(*_added_up(*map(np.concatenate, zip(*held))))
+    for low in range(0, min(len(numbers), TABLE_CODES), 100):
+        first, high = np.nonzero(table[low : low + 100])
+        yield from rows((first + low) << 32 | high, table[first + low, high])
 
 
 def count_pairs(counts: DataFrame, piece_codes: int = 1000) -> DataFrame:
