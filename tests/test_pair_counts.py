@@ -37,3 +37,12 @@ def test_codes_beyond_the_table_are_counted_too(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"codes": codes, "n": [[1, 2, 3], [1, 1], [1, 1]], "split": [0, 0, 0]})
     rows = [tuple(r.values()) for out in pair_counts._count(iter([batch])) for r in out.to_pylist()]
     assert sorted(rows) == [("x", "y", 3), ("x", "z", 3), ("y", "y", 1), ("y", "z", 7), ("z", "z", 3)]
+
+
+def test_a_task_passes_on_many_partners_in_a_row():
+    codes = [f"{i:03}" for i in range(300)]
+    batch = pa.RecordBatch.from_pydict({"codes": [codes], "n": [[1] * 300], "split": [0]})
+    rows = [row for out in pair_counts._count_by_first(iter([batch])) for row in out.to_pylist()]
+    assert len(rows) < 2 * len(codes)
+    found = [(row["Product1"], b, w) for row in rows for b, w in zip(row["partners"], row["w"], strict=True)]
+    assert sorted(found) == [(a, b, 1) for a, b in combinations(codes, 2)]
