@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tillwise.streaming import landing
 
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
@@ -36,3 +38,10 @@ def test_daily_sales_and_reports_of_an_empty_file(spark, scratch_dir):
     _run(spark, f"{scratch_dir}/checked", landing.stream_validate_files, DELIVERIES[:1])
     assert [r.records for r in landing.read_file_report(spark, f"{scratch_dir}/checked").collect()] == [0]
     assert landing.read_stream_raw(spark, f"{scratch_dir}/nowhere").count() == 0
+
+
+def test_files_of_one_delivery_are_parsed_by_several_tasks(spark):
+    rows = [(f"{i}.csv", dt.datetime(2021, 3, 3), DELIVERIES[2]) for i in range(20)]
+    files = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, body string").coalesce(1)
+    lines = landing.landed_clean_lines(files).select("file_name", F.spark_partition_id().alias("task")).collect()
+    assert len(lines) == 20 and len({line.task for line in lines}) > 1

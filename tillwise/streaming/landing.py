@@ -103,8 +103,12 @@ def read_loaded_once(spark: SparkSession, store: str) -> DataFrame:
 
 
 def landed_clean_lines(files: DataFrame) -> DataFrame:
-    """Clean lines of a batch of landed files, keeping file name and landing time."""
-    raw = parse_landed_files(files).select("file_name", "landed_at", *S.RAW_COLUMNS)
+    """Clean lines of a batch of landed files, keeping file name and landing time.
+
+    Many files may have landed in one delivery, which a single task reads, so they are dealt out to all cores before they are parsed.
+    """
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
+    raw = parse_landed_files(dealt).select("file_name", "landed_at", *S.RAW_COLUMNS)
     return clean_lines(raw)
 
 
