@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 
 from tillwise.operators import baskets, pair_counts
+from tillwise.plans.incremental import pair_delta
 
 
 def _lines(spark, invoices):
@@ -46,3 +47,10 @@ def test_a_task_passes_on_many_partners_in_a_row():
     assert len(rows) < 2 * len(codes)
     found = [(row["Product1"], b, w) for row in rows for b, w in zip(row["partners"], row["w"], strict=True)]
     assert sorted(found) == [(a, b, 1) for a, b in combinations(codes, 2)]
+
+
+def test_new_lines_change_pairs_without_a_row_per_invoice_and_pair(spark):
+    old = baskets.line_counts(_lines(spark, {"1": ["a", "b"], "2": ["a", "b"]}))
+    change = pair_delta(old, baskets.line_counts(_lines(spark, {"1": ["b", "c"], "3": ["c", "d"]})))
+    assert sorted(map(tuple, change.collect())) == [("a", "b", 1), ("a", "c", 1), ("b", "b", 1), ("b", "c", 2), ("c", "d", 1)]
+    assert "Join Inner" not in change._jdf.queryExecution().optimizedPlan().toString()

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schema as S
-from tillwise.operators.baskets import code_pairs, line_counts
+from tillwise.operators.baskets import line_counts
+from tillwise.operators.pair_counts import count_pairs
 from tillwise.sources.tables import read_if_present
 
 SUMMARY_COLUMNS = [S.DATE, "DailySales", "DailyQuantity", "DailyOrders"]
@@ -130,29 +131,14 @@ def merge_files_into_daily(spark: SparkSession, files: DataFrame, store: str) ->
 def pair_delta(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     """Change in pair frequencies when ``new_counts`` lines join the invoices of ``old_counts``.
 
-    Both inputs are (invoice, stock_code, n).  For codes a < b of one invoice with
-    old counts o and new counts m the delta is (o_a+m_a)(o_b+m_b) - o_a o_b, and for a
-    self-pair C(o+m, 2) - C(o, 2).  Only invoices present in ``new_counts`` contribute.
+    Both inputs are (invoice, stock_code, n).  Only invoices present in ``new_counts`` contribute:
+    their pairs are counted with the new lines and without them.
     """
-    touched = new_counts.select(S.INVOICE).distinct()
-    old = old_counts.join(touched, S.INVOICE, "left_semi").withColumnRenamed("n", "o").withColumn("m", F.lit(0))
-    new = new_counts.withColumnRenamed("n", "m").withColumn("o", F.lit(0))
-    both = (
-        old.unionByName(new)
-        .groupBy(S.INVOICE, S.STOCK_CODE)
-        .agg(F.sum("o").alias("o"), F.sum("m").alias("m"))
-    )
-    joined = code_pairs(both)
-    t1, t2 = F.col("o1") + F.col("m1"), F.col("o2") + F.col("m2")
-    delta = F.when(
-        F.col("Product1") == F.col("Product2"), (t1 * (t1 - 1) - F.col("o1") * (F.col("o1") - 1)) / 2
-    ).otherwise(t1 * t2 - F.col("o1") * F.col("o2"))
-    return (
-        joined.select("Product1", "Product2", delta.cast("bigint").alias("d"))
-        .filter(F.col("d") != 0)
-        .groupBy("Product1", "Product2")
-        .agg(F.sum("d").alias("d"))
-    )
+    old = old_counts.join(new_counts.select(S.INVOICE).distinct(), S.INVOICE, "left_semi").select(S.INVOICE, S.STOCK_CODE, "n")
+    both = old.unionByName(new_counts).groupBy(S.INVOICE, S.STOCK_CODE).agg(F.sum("n").alias("n"))
+    before = count_pairs(old.groupBy(S.INVOICE, S.STOCK_CODE).agg(F.sum("n").alias("n")))
+    change = count_pairs(both).unionByName(before.withColumn("w", -F.col("w")))
+    return change.groupBy("Product1", "Product2").agg(F.sum("w").alias("d")).where("d != 0")
 
 
 PAIR_BUCKETS = 64
