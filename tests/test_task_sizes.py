@@ -50,3 +50,12 @@ def test_one_large_input_part_is_stored_by_several_tasks(spark, scratch_dir, set
     assert sorted(map(tuple, rows)) == [(2021, 1, 20), (2021, 2, 20)]
     january = jobs.read_month(spark, f"{scratch_dir}/months", 2021, 1)
     assert january.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_the_preview_is_taken_without_sorting_the_whole_table(spark, scratch_dir, capsys):
+    jobs.transform_job(spark, raw_rows(spark, [_line(day) for day in range(40)]), f"{scratch_dir}/store")
+    preview = jobs.publish_frames(jobs.production_tables(spark, f"{scratch_dir}/store"), preview_n=3)["Main Data"]
+    assert [r.invoice_date for r in preview.collect()] == [f"2021-01-0{day} 10:00:00" for day in (1, 2, 3)]
+    capsys.readouterr()
+    preview.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
