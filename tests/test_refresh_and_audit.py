@@ -9,8 +9,9 @@ import pytest
 
 from tests.fixtures import EDGE_CSV, raw_from_csv
 from tillwise import schema as S
-from tillwise.operators import cleaning
-from tillwise.plans import audit, jobs, refresh
+from tillwise.operators import baskets, cleaning
+from tillwise.operators.pair_counts import count_pairs
+from tillwise.plans import audit, incremental, jobs, refresh
 from tillwise.sources import tables
 from tillwise.sources.extracts import extract_path, write_extract
 
@@ -54,6 +55,17 @@ def test_refresh_equals_a_full_build(spark, built):
     assert spark.table(f"production.{S.CLEAN_TABLE}").count() == report[S.CLEAN_TABLE].row_count
 
 
+def test_the_first_refresh_counts_pairs_once(spark, built, monkeypatch):
+    store, expected = built
+    count, counted = count_pairs, []
+    for module in (baskets, incremental):
+        monkeypatch.setattr(module, "count_pairs", lambda counts: counted.append(counts) or count(counts))
+    refresh.refresh_job(spark, _files(spark, "a.csv"), store)
+    assert len(counted) == 1
+    refresh.refresh_job(spark, _files(spark, "b.csv", "empty.csv"), store)
+    assert _rows(spark, store) == expected
+
+
 def test_files_in_several_runs_and_again(spark, built):
     store, expected = built
     for names in (["a_resent.csv"], ["b.csv", "a.csv"], ["empty.csv"], list(BODIES)):

@@ -9,8 +9,9 @@ it was, and a rerun starts from there.
 
 New lines are added to the clean table as a further part.  Days and months are
 summed again only where new lines fall; pair frequencies change by what the
-touched invoices gain.  A file counts as loaded by its content, so a copy is
-skipped whenever and under whatever name it lands.
+touched invoices gain.  Only the first refresh after a full build counts all
+pairs.  A file counts as loaded by its content, so a copy is skipped whenever
+and under whatever name it lands.
 
 Files delivered by mistake can be withdrawn again.  The ledger tells which part
 of the clean table holds a file's lines, so only such parts are written anew.
@@ -55,18 +56,6 @@ def table_totals(spark: SparkSession, store_root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, row_count bigint, total double")
 
 
-def _start_state(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
-    """The upkeep tables for production tables that a full build has just replaced: no file is loaded yet."""
-    clean = table_scan(spark, PRODUCTION, S.CLEAN_TABLE, store_root)
-    rejected = ", ".join(f"{c} string" for c in ["file_name", *S.RAW_COLUMNS, "reason"])
-    return {
-        LEDGER: spark.createDataFrame([], _LEDGER),
-        PAIR_COUNTS: baskets.pair_frequencies(clean),
-        NAMES: baskets.product_lookup(clean),
-        REJECTED: spark.createDataFrame([], rejected),
-    }
-
-
 def _digest():
     return F.concat(F.sha2("body", 256), F.lit("-"), F.octet_length("body"))
 
@@ -108,16 +97,16 @@ def refresh_job(spark: SparkSession, files: DataFrame, store_root: str, k: int =
     scan = lambda name: table_scan(spark, PRODUCTION, name, store_root)
     version = new_version()
     write = lambda name, df: write_version(spark, df, PRODUCTION, name, store_root, version)
-    # A full build replaces the four production tables alone; what was kept for their upkeep is then out of date.
+    # A full build replaces the four production tables alone; what was kept for their upkeep is then out of date, and no file is loaded.
     current = same_entry(spark, PRODUCTION, [S.CLEAN_TABLE, *STATE], store_root)
-    state = {name: scan(name) for name in STATE} if current else {name: write(f"{name}_start", df) for name, df in _start_state(spark, store_root).items()}
+    ledger = scan(LEDGER) if current else spark.createDataFrame([], _LEDGER)
 
-    landed = _arrivals(files, state[LEDGER]).withColumn("part", F.lit(version))
-    arrivals = write(LEDGER, state[LEDGER].unionByName(landed, allowMissingColumns=True))
-    known = state[LEDGER].where("loaded").select("digest")
+    landed = _arrivals(files, ledger).withColumn("part", F.lit(version))
+    arrivals = write(LEDGER, ledger.unionByName(landed, allowMissingColumns=True))
+    known = ledger.where("loaded").select("digest")
     fresh = arrivals.where("loaded").join(known, "digest", "left_anti")
     if fresh.isEmpty() and current:
-        if arrivals.count() > state[LEDGER].count():  # copies: remembered, as they stay when the first of them is withdrawn
+        if arrivals.count() > ledger.count():  # copies: remembered, as they stay when the first of them is withdrawn
             _switch_some(spark, store_root, {LEDGER: version})
         return table_totals(spark, store_root)
     own = files.withColumn("digest", _digest()).join(fresh, ["file_name", "digest"], "left_semi").dropDuplicates(["file_name", "digest"])
@@ -132,13 +121,15 @@ def refresh_job(spark: SparkSession, files: DataFrame, store_root: str, k: int =
     write(S.DAILY_TABLE, _updated(scan(S.DAILY_TABLE), by_date(clean), by_date(new), [S.DATE], summaries.daily_sales))
     write(S.MONTHLY_TABLE, _updated(scan(S.MONTHLY_TABLE), clean, new, [S.YEAR, S.MONTH], summaries.monthly_sales))
 
-    touched = baskets.line_counts(old.join(new.select(S.INVOICE).distinct(), S.INVOICE, "left_semi"))
-    gained = pair_delta(touched, baskets.line_counts(new)).withColumnRenamed("d", "Frequency")
-    pairs = state[PAIR_COUNTS].unionByName(gained).groupBy("Product1", "Product2").agg(F.sum("Frequency").alias("Frequency"))
-    pairs = write(PAIR_COUNTS, pairs)
-    names = write(NAMES, state[NAMES].unionByName(baskets.product_lookup(new)).distinct())
-    write(S.PAIRS_TABLE, baskets.pair_report(pairs, names, k))
-    write(REJECTED, rejected if current else state[REJECTED].unionByName(rejected))
+    if current:
+        touched = baskets.line_counts(old.join(new.select(S.INVOICE).distinct(), S.INVOICE, "left_semi"))
+        gained = pair_delta(touched, baskets.line_counts(new)).withColumnRenamed("d", "Frequency")
+        pairs = scan(PAIR_COUNTS).unionByName(gained).groupBy("Product1", "Product2").agg(F.sum("Frequency").alias("Frequency"))
+        names = scan(NAMES).unionByName(baskets.product_lookup(new)).distinct()
+    else:  # all pairs have to be counted, so those of the new lines are counted with them
+        pairs, names = baskets.pair_frequencies(clean), baskets.product_lookup(clean)
+    write(S.PAIRS_TABLE, baskets.pair_report(write(PAIR_COUNTS, pairs), write(NAMES, names), k))
+    write(REJECTED, rejected)
 
     parts = {S.CLEAN_TABLE: append_part(spark, PRODUCTION, S.CLEAN_TABLE, store_root, version)}
     if current:
